@@ -17,7 +17,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripleflow.terms import BNODE, IRI, LITERAL, RDF_LANGSTRING, expand, object_term, subject_term
+from tripleflow.terms import BNODE, IRI, LITERAL, expand, iri_term, object_term, subject_term
 
 
 @dataclass(frozen=True)
@@ -56,9 +56,12 @@ def match(graph: DataFrame, s, p, o) -> DataFrame:
             conditions.append(F.col(col_name) == _const_iri(term))
     if isinstance(o, Literal):
         lang = o.lang.lower()
-        datatype = RDF_LANGSTRING if lang else o.datatype
         conditions += [F.col("o") == o.lexical, F.col("o_kind") == LITERAL,
-                       F.col("o_datatype") == datatype, F.col("o_lang") == lang]
+                       F.col("o_lang") == lang]
+        if not lang:
+            # A tagged literal is identified by its tag; sources differ on whether
+            # they also store rdf:langString as its datatype.
+            conditions.append(F.col("o_datatype") == o.datatype)
     elif not isinstance(o, Var):
         iri = _const_iri(o)
         kind = BNODE if iri.startswith("_:") else IRI
@@ -221,7 +224,6 @@ def construct(b: DataFrame, templates: list[tuple]) -> DataFrame:
     def term(x):
         if isinstance(x, Var):
             return F.col(x.name)
-        from tripleflow.terms import iri_term
         return iri_term(expand(x))
 
     triples = []

@@ -22,6 +22,7 @@ labels AS (
 """
 
 
-def graph_sql(body: str) -> str:
+def graph_sql(body: str, recursive: bool = False) -> str:
     """A complete statement: the graph CTE followed by ``body`` (which may add CTEs with ', x AS')."""
-    return GRAPH_CTE + body
+    head = GRAPH_CTE.replace("WITH g AS", "WITH RECURSIVE g AS", 1) if recursive else GRAPH_CTE
+    return head + body
