@@ -52,3 +52,41 @@ def test_approx_stats_within_bound(spark, sf_medium, odd_root):
         exact = profiles.graph_stats(spark, root).collect()[0]
         for name in ("triple_count", "unique_subjects", "unique_predicates", "unique_objects"):
             assert abs(est[name] - exact[name]) <= 0.05 * exact[name], name
+
+
+MORE = [
+    (profiles.term_kind_profile, profiles.TERM_KIND_PROFILE_SQL),
+    (profiles.format_solution_lines, profiles.FORMAT_SOLUTION_LINES_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", MORE, ids=[c[0].__name__ for c in MORE])
+def test_reports_match_sql(spark, sf_small, odd_root, job, sql):
+    for root in (sf_small, odd_root):
+        assert_same(job(spark, root), sql, root)
+
+
+def test_bindings_json_follow_top_predicates(spark, sf_small):
+    import json
+    lines = profiles.format_bindings_json(spark, sf_small).orderBy("line_no").collect()
+    top = profiles.top_predicates(spark, sf_small).orderBy("rank").collect()
+    assert [json.loads(r.json) for r in lines] == [
+        {"pred": t.pred, "triples": str(t.triples)} for t in top]
+
+
+def test_exploration_report_layout(spark, sf_small):
+    rows = profiles.exploration_report(spark, sf_small).orderBy("line_no").collect()
+    assert rows[0].line == "# RDF Exploration Report" and rows[0].section is None
+    headings = [r.line for r in rows if r.line.startswith("## ")]
+    assert headings == ["## Classes", "## Used Properties", "## Top Predicates"]
+    assert [r.line_no for r in rows] == list(range(len(rows)))
+    top = profiles.top_predicates(spark, sf_small).orderBy("rank").collect()
+    body = [r.line for r in rows if r.section == "Top Predicates"][3:]
+    assert body == [f"| {t.pred} | {t.triples} |" for t in top]
+
+
+def test_failing_section_shows_error(spark):
+    from pyspark.sql import functions as F
+    bad = spark.range(3).select(F.raise_error(F.lit("boom")).alias("a"), F.lit(1).alias("b"))
+    lines = profiles._section_rows(spark, "Broken", bad, ["a", "b"], [F.col("b")])
+    assert lines[0] == "## Broken" and lines[1].startswith("Error: ")

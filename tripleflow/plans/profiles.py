@@ -7,7 +7,7 @@ treats them as one set of triples and returns a lazy DataFrame.  The
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripleflow.operators import profile
@@ -23,7 +23,7 @@ def schema_elements(spark: SparkSession, root: str) -> DataFrame:
     return profile.schema_elements(load_graph(spark, root))
 
 
-SCHEMA_ELEMENTS_SQL = graph_sql("""
+_SCHEMA_SELECT = """
 SELECT DISTINCT s AS entity,
   CASE o WHEN 'http://www.w3.org/2000/01/rdf-schema#Class' THEN 'rdfs:Class'
          WHEN 'http://www.w3.org/2002/07/owl#Class' THEN 'owl:Class'
@@ -39,7 +39,9 @@ WHERE p = 'http://www.w3.org/1999/02/22-rdf-syntax-ns#type'
             'http://www.w3.org/2002/07/owl#ObjectProperty',
             'http://www.w3.org/2002/07/owl#DatatypeProperty',
             'http://www.w3.org/2002/07/owl#AnnotationProperty')
-""")
+"""
+SCHEMA_ELEMENTS_SQL = graph_sql(_SCHEMA_SELECT)
+
 
 
 def classes_in_use(spark: SparkSession, root: str) -> DataFrame:
@@ -280,3 +282,96 @@ SELECT s, regexp_extract(s, '^(.*[#/])', 1) AS namespace,
        upper(regexp_extract(s, '([^#/]*)$', 1)) AS upper
 FROM (SELECT DISTINCT s FROM g WHERE NOT starts_with(s, '_:'))
 """)
+
+
+def term_kind_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Per predicate: IRI, blank-node, literal and numeric objects, languages and datatypes."""
+    from tripleflow.functions.lexical import is_numeric
+    graph = load_graph(spark, root)
+    lit = F.col("o_kind") == "literal"
+    return graph.groupBy("p").agg(
+        F.count(F.when(F.col("o_kind") == "iri", 1)).alias("iris"),
+        F.count(F.when(F.col("o_kind") == "bnode", 1)).alias("bnodes"),
+        F.count(F.when(lit, 1)).alias("literals"),
+        F.count(F.when(lit & is_numeric(F.col("o"), F.col("o_datatype")), 1)).alias("numerics"),
+        F.count_distinct(F.when(F.col("o_lang") != "", F.col("o_lang"))).alias("langs"),
+        F.count_distinct(F.when(F.col("o_datatype") != "", F.col("o_datatype"))).alias("datatypes"))
+
+
+TERM_KIND_PROFILE_SQL = graph_sql("""
+SELECT p,
+  COUNT(*) FILTER (WHERE o_kind = 'iri') AS iris,
+  COUNT(*) FILTER (WHERE o_kind = 'bnode') AS bnodes,
+  COUNT(*) FILTER (WHERE o_kind = 'literal') AS literals,
+  COUNT(*) FILTER (WHERE o_kind = 'literal' AND (
+      (o_datatype = 'http://www.w3.org/2001/XMLSchema#integer' AND regexp_full_match(trim(o), '[+-]?[0-9]+'))
+   OR (o_datatype = 'http://www.w3.org/2001/XMLSchema#decimal'
+       AND regexp_full_match(trim(o), '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)'))
+   OR (o_datatype IN ('http://www.w3.org/2001/XMLSchema#double', 'http://www.w3.org/2001/XMLSchema#float')
+       AND regexp_full_match(trim(o), '([+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?|INF|-INF|NaN)')))) AS numerics,
+  COUNT(DISTINCT CASE WHEN o_lang <> '' THEN o_lang END) AS langs,
+  COUNT(DISTINCT CASE WHEN o_datatype <> '' THEN o_datatype END) AS datatypes
+FROM g GROUP BY p
+""")
+
+
+def format_solution_lines(spark: SparkSession, root: str) -> DataFrame:
+    """The schema listing as 'type: entity' lines, the first 100 in (type, entity) order."""
+    graph = load_graph(spark, root)
+    order = [F.col("type").asc(), F.col("entity").asc()]
+    first = profile.schema_elements(graph, 100)
+    return first.select(
+        (F.row_number().over(Window.orderBy(*order)) - 1).cast("int").alias("line_no"),
+        F.concat("type", F.lit(": "), "entity").alias("line"))
+
+
+FORMAT_SOLUTION_LINES_SQL = graph_sql(", schema AS (" + _SCHEMA_SELECT + """)
+SELECT CAST(ROW_NUMBER() OVER (ORDER BY type, entity) - 1 AS INTEGER) AS line_no,
+       type || ': ' || entity AS line
+FROM schema ORDER BY type, entity LIMIT 100
+""")
+
+
+def format_bindings_json(spark: SparkSession, root: str) -> DataFrame:
+    """Top predicates as one JSON object per solution, every value as its string form."""
+    from tripleflow.sources.writers import json_lines
+    top = profile.top_predicates(load_graph(spark, root), 100)
+    return top.select((F.col("rank") - 1).cast("int").alias("line_no"),
+                      json_lines(top, ["pred", "triples"]).alias("json"))
+
+
+REPORT_TITLE = "# RDF Exploration Report"
+
+
+def _section_rows(spark, title: str, df: DataFrame, columns: list[str], order, limit: int = 100):
+    """Lines of one report section; a failing section shows its error instead."""
+    from tripleflow.sources.writers import markdown_row
+    head = [f"## {title}", "| " + " | ".join(columns) + " |",
+            "| " + " | ".join("---" for _ in columns) + " |"]
+    try:
+        # Each section is capped at ``limit`` rows, so only that many lines come back.
+        rows = df.orderBy(*order).limit(limit).select(
+            markdown_row(*[F.col(c) for c in columns]).alias("line")).collect()
+        return head + [r.line for r in rows]
+    except Exception as err:
+        return [f"## {title}", f"Error: {err}"]
+
+
+def exploration_report(spark: SparkSession, root: str) -> DataFrame:
+    """A Markdown report: classes in use, used properties and top predicates, 100 rows each."""
+    graph = load_graph(spark, root)
+    sections = [
+        ("Classes", profile.classes_in_use(graph), ["type", "label"],
+         [F.col("type").asc_nulls_first(), F.col("label").asc_nulls_first()]),
+        ("Used Properties", profile.used_properties(graph), ["p", "label"],
+         [F.col("p").asc_nulls_first(), F.col("label").asc_nulls_first()]),
+        ("Top Predicates", profile.top_predicates(graph, None).drop("rank"), ["pred", "triples"],
+         [F.col("triples").desc(), F.col("pred").asc()]),
+    ]
+    lines = [(0, None, REPORT_TITLE)]
+    for title, df, columns, order in sections:
+        if title != "Top Predicates":
+            df = df.select(*columns).distinct()
+        for line in _section_rows(spark, title, df, columns, order):
+            lines.append((len(lines), title, line))
+    return spark.createDataFrame(lines, "line_no int, section string, line string")
