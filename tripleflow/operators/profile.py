@@ -214,18 +214,22 @@ def capped_stats(graph: DataFrame, cap: int = 1000, class_cap: int = 100) -> Dat
     return s.crossJoin(p).crossJoin(o).crossJoin(class_freq_map(graph, class_cap))
 
 
-def approx_graph_stats(triples: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimates of the four distinct counts, in one pass with no dedup shuffle.
+def approx_graph_stats(triples: DataFrame, lg_config_k: int = 16) -> DataFrame:
+    """HLL sketch estimates of the four distinct counts, in one pass with no dedup shuffle.
 
-    ``triples`` may hold repeats; it must already be normalised (see
-    ``normalize_triples``) so NULL-versus-'' variants hash alike.
+    DataSketches HLL with ``lg_config_k=16`` has a relative standard error of
+    about 0.4%; sketches merge map-side, so only one small binary sketch per
+    task is shuffled.  ``triples`` may hold repeats; it must already be
+    normalised (see ``normalize_triples``) so NULL-versus-'' variants hash alike.
     """
+    def estimate(col, name):
+        return F.hll_sketch_estimate(F.hll_sketch_agg(col, lg_config_k)).cast("double").alias(name)
+
     return triples.agg(
-        F.approx_count_distinct(F.xxhash64(*TRIPLE_COLUMNS), rsd).cast("double").alias("triple_count"),
-        F.approx_count_distinct("s", rsd).cast("double").alias("unique_subjects"),
-        F.approx_count_distinct("p", rsd).cast("double").alias("unique_predicates"),
-        F.approx_count_distinct(F.xxhash64("o", "o_kind", "o_datatype", "o_lang"), rsd)
-        .cast("double").alias("unique_objects"),
+        estimate(F.xxhash64(*TRIPLE_COLUMNS), "triple_count"),
+        estimate(F.col("s"), "unique_subjects"),
+        estimate(F.col("p"), "unique_predicates"),
+        estimate(F.xxhash64("o", "o_kind", "o_datatype", "o_lang"), "unique_objects"),
     )
 
 
