@@ -19,6 +19,7 @@ from tripleflow.functions.tokens import token_count
 from tripleflow.operators import paths
 from tripleflow.operators.ordering import top_k_per_group
 from tripleflow.operators.profile import labels, search_text
+from tripleflow.session import python_parallelism, spread
 from tripleflow.sources.writers import dot_digraph, dot_edge
 from tripleflow.terms import TRIPLE_COLUMNS, load_graph, read_table
 
@@ -57,7 +58,7 @@ def token_budget_of(prompts: DataFrame, ranks_path: str | None = None) -> DataFr
     text = F.concat(F.coalesce(F.col("prompt"), F.lit("")), F.col("query"))
     limit = F.coalesce(F.col("max_tokens"), F.lit(DEFAULT_TOKEN_LIMIT)).cast("int")
     tokens = token_count(text, ranks_path)
-    df = prompts.withColumn("tokens", tokens).withColumn("token_limit", limit)
+    df = spread(prompts).withColumn("tokens", tokens).withColumn("token_limit", limit)
     return df.withColumn("over_limit", F.when(F.col("token_limit") > 0,
                                               F.col("tokens") > F.col("token_limit")))
 
@@ -118,25 +119,36 @@ def dot_neighbourhoods(spark: SparkSession, root: str, limit: int = DOT_EDGE_LIM
                          dot_digraph(lines).alias("dot"))
 
 
-_SEARCH_SCHEMA = StructType([StructField("term", StringType()), StructField("s", StringType())])
+_SEARCH_SCHEMA = StructType([StructField("term", StringType()), StructField("text", StringType())])
 
 
 def _search_batches(batches, terms):
     compiled = [(t, re.compile(t, re.IGNORECASE)) for t in terms]
+    seen = set()
     for pdf in batches:
-        hits_term, hits_s = [], []
-        for s, text in zip(pdf["s"], pdf["text"]):
+        hits_term, hits_text = [], []
+        for text in pdf["text"]:
+            # Equal texts share a partition, so one set per partition deduplicates them.
+            if text in seen:
+                continue
+            seen.add(text)
             for term, pattern in compiled:
                 if pattern.search(text):
                     hits_term.append(term)
-                    hits_s.append(s)
-        yield pd.DataFrame({"term": hits_term, "s": hits_s})
+                    hits_text.append(text)
+        yield pd.DataFrame({"term": hits_term, "text": hits_text})
 
 
 def search_terms(texts: DataFrame, terms: list[str]) -> DataFrame:
-    """(term, s) for every searchable object of s matching a term, with regexes compiled once
-    per task; the term list is shipped with the task and must be bounded."""
-    return texts.mapInPandas(lambda it: _search_batches(it, terms), _SEARCH_SCHEMA)
+    """(term, text) for every distinct text matching a term.
+
+    Regexes are compiled once per task; the term list travels with the task
+    and must be bounded.  Texts are hash-partitioned by value and each text
+    is matched once, since many objects share a value.
+    """
+    spark = texts.sparkSession
+    by_text = texts.select("text").repartition(python_parallelism(spark), "text")
+    return by_text.mapInPandas(lambda it: _search_batches(it, terms), _SEARCH_SCHEMA)
 
 
 def valid_pattern(term) -> bool:
@@ -166,6 +178,10 @@ def text_search_batch(spark: SparkSession, root: str) -> DataFrame:
     for start in range(0, len(good), MAX_TERMS_PER_PASS):
         part = search_terms(texts, good[start:start + MAX_TERMS_PER_PASS])
         hits = part if hits is None else hits.unionByName(part)
+    if hits is not None:
+        # Neither side has a size bound (an empty pattern matches every text), so
+        # the join is shuffled rather than broadcast from a compressed-size estimate.
+        hits = hits.join(texts.hint("merge"), "text").select("term", "s")
     schema = "term string, s string, label string, error string"
     if hits is None:
         found = spark.createDataFrame([], schema)

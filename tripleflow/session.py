@@ -54,3 +54,18 @@ def work_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder for one job's tables, under the shared checkpoint folder."""
     root = ensure_checkpoint_dir(spark).rstrip("/")
     return f"{root}/tripleflow/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def python_parallelism(spark: SparkSession) -> int:
+    """Partitions for a CPU-heavy Python stage: two per core of the cluster.
+
+    Adaptive execution sizes partitions by bytes, which for small but
+    CPU-heavy inputs (documents to parse, texts to match) would leave most
+    cores idle; these stages repartition to an explicit count instead.
+    """
+    return max(1, spark.sparkContext.defaultParallelism * 2)
+
+
+def spread(df):
+    """Round-robin ``df`` over ``python_parallelism`` partitions."""
+    return df.repartition(python_parallelism(df.sparkSession))

@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
+from tripleflow.session import spread
+
 MAX_ENTRIES = 5
 TITLE_PREDICATE = "http://example.org/title"
 
@@ -91,7 +93,7 @@ def _entries_batches(batches, max_entries):
 
 def parse_snapshots(snapshots: DataFrame, max_entries: int = MAX_ENTRIES) -> DataFrame:
     """All parse outcomes: entry rows (reason NULL) and one row per rejected snapshot."""
-    cols = snapshots.select("snap_id", "url", "http_status", "body")
+    cols = spread(snapshots.select("snap_id", "url", "http_status", "body"))
     return cols.mapInPandas(lambda it: _entries_batches(it, max_entries), ENTRY_SCHEMA)
 
 

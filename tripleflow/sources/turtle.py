@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
+from tripleflow.session import spread
 from tripleflow.terms import (RDF, RDF_LANGSTRING, TRIPLE_COLUMNS, XSD_BOOLEAN, XSD_DECIMAL,
                               XSD_DOUBLE, XSD_INTEGER)
 
@@ -352,7 +353,7 @@ def _parse_batches(batches, scoped: bool):
 
 def parse_documents(docs: DataFrame, scoped: bool = True) -> DataFrame:
     """All parse outcomes of (doc_id, body) rows: triple rows, or one error row per document."""
-    return docs.select("doc_id", "body").mapInPandas(
+    return spread(docs.select("doc_id", "body")).mapInPandas(
         lambda it: _parse_batches(it, scoped), PARSED_SCHEMA)
 
 
