@@ -94,10 +94,9 @@ def export_graph_turtle(spark: SparkSession, root: str, out: str | None = None)
 def round_trip_differences(graph: DataFrame, blocks: DataFrame) -> DataFrame:
     """Triples lost or gained when blocks (read after the header) are parsed back."""
     header = writers.turtle_header()
-    docs = blocks.select(F.xxhash64("s").alias("doc_id"),
-                         F.concat(F.lit(header), F.col("block")).alias("body"))
+    docs = blocks.select(F.xxhash64("s").alias("doc_id"), F.col("block").alias("body"))
     # A block that fails to parse contributes nothing, so its triples show up as lost.
-    parsed = turtle.parse_documents(docs, scoped=False)
+    parsed = turtle.parse_blocks(docs, header)
     back = parsed.filter(F.col("error").isNull()).select(*TRIPLE_COLUMNS).distinct()
     lost = graph.join(back, TRIPLE_COLUMNS, "left_anti").select(F.lit("lost").alias("side"),
                                                                *TRIPLE_COLUMNS)

@@ -61,11 +61,12 @@ def _uchar(text: str) -> str:
 class TurtleReader:
     """Decode one Turtle document into triples in the flat triples layout."""
 
-    def __init__(self, text: str, base: str = "", blank_prefix: str = "_:"):
+    def __init__(self, text: str, base: str = "", blank_prefix: str = "_:",
+                 prefixes: dict[str, str] | None = None):
         self.text = text
         self.pos = 0
         self.base = base
-        self.prefixes: dict[str, str] = {}
+        self.prefixes: dict[str, str] = dict(prefixes or {})
         self.blank_prefix = blank_prefix
         self.fresh = 0
         self.triples: list[tuple] = []
@@ -351,6 +352,31 @@ def _parse_batches(batches, scoped: bool):
         yield pd.DataFrame(rows, columns=[f.name for f in PARSED_SCHEMA.fields])
 
 
+def _parse_block_batches(batches, header: str):
+    reader = TurtleReader(header)
+    reader.parse()
+    prefixes, base = reader.prefixes, reader.base
+    for pdf in batches:
+        rows = []
+        for doc_id, body in zip(pdf["doc_id"], pdf["body"]):
+            try:
+                triples = TurtleReader(body, base, "_:", prefixes).parse()
+            except TurtleError as err:
+                rows.append((doc_id, None, None, None, None, None, None, f"malformed: {err}"))
+                continue
+            rows.extend((doc_id,) + t + (None,) for t in triples)
+        yield pd.DataFrame(rows, columns=[f.name for f in PARSED_SCHEMA.fields])
+
+
+def parse_blocks(blocks: DataFrame, header: str) -> DataFrame:
+    """Parse (doc_id, body) statements that all follow one shared prefix header.
+
+    The header is read once per batch; blank-node labels are kept as written.
+    """
+    return spread(blocks.select("doc_id", "body")).mapInPandas(
+        lambda it: _parse_block_batches(it, header), PARSED_SCHEMA)
+
+
 def parse_documents(docs: DataFrame, scoped: bool = True) -> DataFrame:
     """All parse outcomes of (doc_id, body) rows: triple rows, or one error row per document."""
     return spread(docs.select("doc_id", "body")).mapInPandas(
