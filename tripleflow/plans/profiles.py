@@ -365,13 +365,12 @@ def exploration_report(spark: SparkSession, root: str) -> DataFrame:
          [F.col("type").asc_nulls_first(), F.col("label").asc_nulls_first()]),
         ("Used Properties", profile.used_properties(graph), ["p", "label"],
          [F.col("p").asc_nulls_first(), F.col("label").asc_nulls_first()]),
-        ("Top Predicates", profile.top_predicates(graph, None).drop("rank"), ["pred", "triples"],
+        ("Top Predicates", profile.predicate_counts(graph).select(
+            F.col("p").alias("pred"), F.col("n").alias("triples")), ["pred", "triples"],
          [F.col("triples").desc(), F.col("pred").asc()]),
     ]
     lines = [(0, None, REPORT_TITLE)]
     for title, df, columns, order in sections:
-        if title != "Top Predicates":
-            df = df.select(*columns).distinct()
         for line in _section_rows(spark, title, df, columns, order):
             lines.append((len(lines), title, line))
     return spark.createDataFrame(lines, "line_no int, section string, line string")
