@@ -634,6 +634,31 @@ def frequent_buyers_last_month(spark: SparkSession, root: str) -> DataFrame:
             .filter(F.col("products") > 3))
 
 
+FREQUENT_BUYERS_LAST_MONTH_SQL = graph_sql(f"""
+, {_PURCHASE_SQL}
+, stamped AS (
+  SELECT purch.s AS u, trim(t.o) AS lex FROM purch
+  JOIN g t ON t.s = purch.s AND t.p = 'http://kg.example.org/def/purchasedAt'
+  WHERE t.o_datatype = 'http://www.w3.org/2001/XMLSchema#dateTime'
+    AND regexp_full_match(trim(t.o),
+      '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}T[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}(\\.[0-9]+)?(Z|[+-][0-9]{{2}}:[0-9]{{2}})?')),
+parsed AS (
+  SELECT u, TRY_CAST(replace(substr(lex, 1, 19), 'T', ' ') AS TIMESTAMP) AS local,
+         regexp_extract(lex, '(Z|[+-][0-9]{{2}}:[0-9]{{2}})$', 1) AS zone
+  FROM stamped),
+utc AS (
+  SELECT u, local - to_minutes(CASE WHEN zone IN ('', 'Z') THEN 0
+         ELSE (CASE WHEN substr(zone, 1, 1) = '-' THEN -1 ELSE 1 END)
+              * (CAST(substr(zone, 2, 2) AS INTEGER) * 60 + CAST(substr(zone, 5, 2) AS INTEGER)) END) AS utc_at
+  FROM parsed WHERE local IS NOT NULL AND substr(CAST(local AS VARCHAR), 12, 2) <> '24')
+SELECT bb.o AS buyer, COUNT(DISTINCT it.o) AS products FROM utc
+JOIN g bb ON bb.s = utc.u AND bb.p = 'http://kg.example.org/def/buyer'
+JOIN g it ON it.s = utc.u AND it.p = 'http://kg.example.org/def/item'
+WHERE utc_at >= TIMESTAMP '2026-12-01 00:00:00' AND utc_at < TIMESTAMP '2027-01-01 00:00:00'
+GROUP BY bb.o HAVING COUNT(DISTINCT it.o) > 3
+""")
+
+
 def order_persons_by_age(spark: SparkSession, root: str) -> DataFrame:
     """Persons ordered by a mixed-type age with SPARQL term ordering, unbound first."""
     g = load_graph(spark, root)
