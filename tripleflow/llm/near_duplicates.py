@@ -25,7 +25,9 @@ from tripleflow.llm.components import connected_components
 BANDS = 32
 PERMUTATIONS_PER_BAND = 3
 #: Shingles hashed at once; longer sets are folded piece by piece.
-_PIECE = 1 << 14
+_PIECE = 1 << 10
+#: Each round compares a bucket's members with this many times more centres.
+CENTRE_GROWTH = 16
 #: Hashes that one Arrow batch of sets holds before it is sent.
 _HELD_HASHES = 1 << 20
 
@@ -45,10 +47,14 @@ def _signer(size: int):
     factor = rng.integers(0, 1 << 63, (count, 1), np.uint64) * np.uint64(2) + np.uint64(1)
     shift = rng.integers(0, 1 << 63, (count, 1), np.uint64)
 
+    room = np.empty((count, _PIECE), np.uint64)
+
     def bands(own: np.ndarray) -> np.ndarray:
         low = high = None
         for at in range(0, len(own), _PIECE):
-            hashed = own[at:at + _PIECE] * factor + shift
+            piece = own[at:at + _PIECE]
+            hashed = np.multiply(piece, factor, out=room[:, :len(piece)])
+            hashed += shift
             a, b = hashed.min(axis=1), hashed.max(axis=1)
             low, high = (a, b) if low is None else (np.minimum(low, a), np.maximum(high, b))
         key = np.arange(BANDS, dtype=np.uint64)
@@ -112,7 +118,7 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     Equal sets are reduced to one representative before any comparison.  In a
     bucket, a few centres are compared with all members that are not yet in the
     centre's component; centres are then done with, and the rest go on with
-    twice as many.  So no link is lost, while a bucket of near copies costs one
+    CENTRE_GROWTH times as many.  So no link is lost, while a bucket of near copies costs one
     comparison per member.
     """
     spark = docs.sparkSession
@@ -144,13 +150,14 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
                  .where("component <> centre.component and "
                         f"least(n, centre.n) * 100 >= greatest(n, centre.n) * {percent}")
                  .select(F.greatest("id", "centre.id").alias("u"), F.least("id", "centre.id").alias("v")).distinct())
-        links = _confirmed(pairs, sets, percent)
-        known = labels.select(F.col("id").alias("u"), F.col("component").alias("v"))
-        labels = stored(connected_components(links.union(known)).select(
-            F.col("node").alias("id"), "component"), "components")
+        links = stored(_confirmed(pairs, sets, percent), "links")
+        if not links.isEmpty():
+            known = labels.select(F.col("id").alias("u"), F.col("component").alias("v"))
+            labels = stored(connected_components(links.union(known)).select(
+                F.col("node").alias("id"), "component"), "components")
         done = chosen.select("bucket", F.col("centre.id").alias("id"))
         live = live.drop("component").join(done, ["bucket", "id"], "left_anti")
-        centres *= 2
+        centres *= CENTRE_GROWTH
 
     roots = classes.select("digest", "id").join(labels, "id", "left").select(
         "digest", F.coalesce("component", "id").alias("component_id"))

@@ -1,32 +1,30 @@
-"""Near-duplicate passages across documents, by compact windows over min-hashed shingles.
+"""Passages that several documents share, by compact windows over min-hashed shingles.
 
-All subsequences of at least MIN_RUNS shingles that share their smallest hash form one
-compact window: a node of the text's Cartesian tree.  So a few windows stand for every
-passage of a text.  Windows meet where their centres start or end the same run of words,
-and the words around them are then compared.
+All subsequences of at least WINDOW shingles that share their smallest hash form one
+compact window, a node of the text's Cartesian tree, so a few windows stand for every
+passage.  Texts meet where the same run of words begins or ends at their windows'
+centres; runs that overlap or lie close are joined to passages.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripleflow.llm.batches import (
-    mix, restrict, shingle_hashes, stored, text_slices, word_hashes, word_spans)
+from tripleflow.llm.batches import shingle_hashes, stored, text_slices, word_hashes, word_spans
 
 SHINGLE = 5
-#: Shortest passage in words, and the similarity of shingle sets that makes two passages copies.
-MIN_WORDS = 50
-PERCENT = 80
-HASHES = 2
-#: Words that two windows must share beside their centre to be compared.
+#: Shortest window in shingles; each text has a centre in any run of so many.
+WINDOW = 20
+#: Words of a run at a centre that two texts must share exactly.
 ANCHOR = 16
-#: Words compared on either side of a centre; longer passages have several windows.
-CONTEXT = 120
-#: Unmatched shingles in a row that a passage may hold: two edits close together.
+#: Words between two shared runs that may differ: a few edits.
 GAP = 10
+#: Words that the shared runs of a passage span.  Up to eleven words at either end of a
+#: passage lie outside all runs, so this stands for passages of 50 words.
+LEAST_SPAN = 36
 
 
 def compact_centres(hashes: np.ndarray, least: int) -> np.ndarray:
@@ -46,134 +44,56 @@ def compact_centres(hashes: np.ndarray, least: int) -> np.ndarray:
     return np.sort(chosen).astype(np.int64)
 
 
-def _anchors(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """(centre, key) for the runs of ANCHOR words that begin or end at each window's centre."""
-    shingles = shingle_hashes(words, SHINGLE)
-    runs = shingle_hashes(words, ANCHOR)
-    centres = np.unique(np.concatenate([
-        compact_centres(mix(shingles + np.uint64(k * 2 + 1)), MIN_WORDS - SHINGLE + 1) for k in range(HASHES)]))
-    ahead = centres[centres + ANCHOR <= len(words)]
-    behind = centres[centres + SHINGLE >= ANCHOR]
-    return (np.concatenate([ahead, behind]),
-            np.concatenate([runs[ahead], mix(runs[behind + SHINGLE - ANCHOR] + np.uint64(1))]).view(np.int64))
+def _runs(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(first word, hash) of the runs of ANCHOR words that begin or end at a window's centre."""
+    centres = compact_centres(shingle_hashes(words, SHINGLE), WINDOW)
+    starts = np.unique(np.concatenate([centres, centres + SHINGLE - ANCHOR]))
+    starts = starts[(starts >= 0) & (starts + ANCHOR <= len(words))]
+    return starts, shingle_hashes(words, ANCHOR)[starts].view(np.int64)
 
 
-def _texts(column):
-    for _, data, offsets in text_slices(column):
-        starts, ends, first = word_spans(data, offsets)
-        words = word_hashes(data, starts, ends)
-        for a, b in zip(first[:-1], first[1:]):
-            yield words[a:b]
-
-
-def _write_anchors(batches):
+def _write_runs(batches):
     for batch in batches:
-        ids, places, keys = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
-        for id_, words in zip(batch.column(0).to_pylist(), _texts(batch.column(1))):
-            if len(words) >= MIN_WORDS:
-                place, key = _anchors(words)
-                ids.append(np.full(len(place), id_))
-                places.append(place)
-                keys.append(key)
+        ids, places, keys = [np.zeros(0, np.int64)], [np.zeros(0, np.int32)], [np.zeros(0, np.int64)]
+        numbers = batch.column(0).to_pylist()
+        at = 0
+        for _, data, offsets in text_slices(batch.column(1)):
+            starts, ends, first = word_spans(data, offsets)
+            words = word_hashes(data, starts, ends)
+            for a, b in zip(first[:-1], first[1:]):
+                if b - a >= LEAST_SPAN:
+                    place, key = _runs(words[a:b])
+                    ids.append(np.full(len(place), numbers[at]))
+                    places.append(place.astype(np.int32))
+                    keys.append(key)
+                at += 1
         yield pa.RecordBatch.from_arrays(
             [pa.array(np.concatenate(keys)), pa.array(np.concatenate(ids)), pa.array(np.concatenate(places))],
-            ["key", "id", "place"])
-
-
-def _write_contexts(batches):
-    for batch in batches:
-        rows = []
-        for id_, words, wanted in zip(batch.column(0).to_pylist(), _texts(batch.column(1)), batch.column(2).to_pylist()):
-            for place in wanted:
-                low = max(0, place - CONTEXT)
-                rows.append((id_, place, low, words[low:place + CONTEXT].tobytes()))
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(c, t) for c, t in zip(zip(*rows) if rows else [[]] * 4,
-                                            (pa.int64(), pa.int64(), pa.int64(), pa.binary()))],
-            ["id", "place", "low", "words"])
-
-
-def _run_around(shared: np.ndarray, at: int) -> tuple[int, int]:
-    """First and last of the sorted positions that gaps of at most GAP connect with ``at``."""
-    breaks = np.flatnonzero(np.diff(shared) > GAP + 1)
-    k = int(np.searchsorted(shared[breaks], at, side="left"))
-    return (shared[breaks[k - 1] + 1] if k else shared[0]), (shared[breaks[k]] if k < len(breaks) else shared[-1])
-
-
-def shared_run(a: np.ndarray, b: np.ndarray, at: int, other_at: int) -> tuple[int, int] | None:
-    """Words (start, end) of the passage around word ``at`` of ``a`` that ``b`` has around its own."""
-    left, right = shingle_hashes(a, SHINGLE), shingle_hashes(b, SHINGLE)
-    low, high = _run_around(np.flatnonzero(np.isin(left, right)), at)
-    own = np.unique(left[low:high + 1])
-    first, last = _run_around(np.flatnonzero(np.isin(right, own)), other_at)
-    theirs = np.unique(right[first:last + 1])
-    common = len(np.intersect1d(own, theirs, assume_unique=True))
-    if high - low + SHINGLE < MIN_WORDS or 100 * common < PERCENT * (len(own) + len(theirs) - common):
-        return None
-    return int(low), int(high) + SHINGLE
-
-
-def _verify(batches):
-    for batch in batches:
-        rows = []
-        for row in batch.to_pylist():
-            a, b = np.frombuffer(row["words"], np.uint64), np.frombuffer(row["other_words"], np.uint64)
-            if run := shared_run(a, b, row["place"] - row["low"],
-                                 row["other_place"] - row["other_low"]):
-                rows.append((row["key"], row["id"], row["place"], row["low"] + run[0], row["low"] + run[1], row["other_id"]))
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(c, pa.int64()) for c in (zip(*rows) if rows else [[]] * 6)],
-            ["key", "id", "place", "start", "end", "other_id"])
+            ["key", "id", "start"])
 
 
 def repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """Passages of 50 words or more that another document has too: (id, start, end, first id).
+    """Passages of about 50 words or more that other documents have too: (id, start, end, first_id).
 
-    Positions are words, end exclusive.  The first id names a document with the same
-    passage, as a rule the smallest; that document is listed with its own id.
-    Words end at ASCII white space, and A-Z count as a-z.  Null and short texts and
-    rows with a null id have no passages; rows that share an id count as one document.
+    Positions are words, end exclusive, of the runs that recur.  ``first_id`` is the
+    smallest id among the documents that share a run of the passage; in that document the
+    passage is listed with its own id.  Words end at ASCII white space, and A-Z count as
+    a-z.  Null and short texts and rows with a null id have no passages; rows that share
+    an id count as one document.
 
-    Windows with one key are compared with a few centres of their group, never all
-    with all.  Those that match a centre are done; the rest go on with twice as many.
+    A run's documents are reduced to their smallest and largest id before the runs are
+    joined, so a passage in a million documents costs one row for each of them.
     """
-    spark = docs.sparkSession
     texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).cast("string").alias("text")
                         ).where("id is not null")
-    anchors = stored(texts.mapInArrow(_write_anchors, "key long, id long, place long"), "window-anchors")
-    shared = anchors.groupBy("key").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high")
-    live = stored(anchors.join(shared.select("key"), "key"), "shared-anchors")
-    wanted = live.groupBy("id").agg(F.collect_set("place").alias("wanted"))
-    ids = live.select("id").distinct()
-    contexts = stored(restrict(texts, ids, "id").join(wanted, "id").select("id", "text", "wanted").mapInArrow(
-        _write_contexts, "id long, place long, low long, words binary"), "window-contexts")
-    other = contexts.select(F.col("id").alias("other_id"), F.col("place").alias("other_place"),
-                            F.col("low").alias("other_low"), F.col("words").alias("other_words"))
-    matches, centres = None, 1
-    while not live.isEmpty():
-        chosen = live.groupBy("key", F.pmod(F.xxhash64("id", "place"), F.lit(centres)).alias("part")).agg(
-            F.min(F.struct("id", "place")).alias("centre")).select(
-            "key", F.col("centre.id").alias("other_id"), F.col("centre.place").alias("other_place"))
-        pairs = live.join(chosen, "key").where("id <> other_id")
-        verified = stored(pairs.join(contexts, ["id", "place"]).join(other, ["other_id", "other_place"])
-                          .mapInArrow(_verify, "key long, id long, place long, start long, end long, other_id long"), "matches")
-        matches = verified if matches is None else matches.union(verified)
-        done = verified.select("key", "id", "place").union(chosen.select("key", "other_id", "other_place"))
-        rest = live.join(done, ["key", "id", "place"], "left_anti")
-        several = rest.groupBy("key").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high")
-        live = stored(rest.join(several.select("key"), "key"), "open-anchors")
-        centres *= 2
-    if matches is None:
-        return spark.createDataFrame([], f"{id_column} long, start long, end long, first_id long")
-    both = matches.select("id", "start", "end", F.col("other_id").alias("first_id"))
-    firsts = matches.select(F.col("other_id").alias("id"), F.lit(None).cast("long").alias("start"),
-                            F.lit(None).cast("long").alias("end"), F.col("other_id").alias("first_id"))
-    spans = both.groupBy("id", "first_id").agg(F.array_sort(F.collect_set(F.struct("start", "end"))).alias("spans"))
-    merged = F.aggregate("spans", F.array().cast("array<struct<start:bigint,end:bigint>>"), lambda acc, x: F.when(
-        (F.size(acc) > 0) & (F.element_at(acc, -1)["end"] >= x["start"]),
-        F.concat(F.slice(acc, 1, F.size(acc) - 1), F.array(F.struct(
-            F.element_at(acc, -1)["start"].alias("start"), F.greatest(F.element_at(acc, -1)["end"], x["end"]).alias("end")))))
-        .otherwise(F.concat(acc, F.array(x))))
-    return (spans.select("id", "first_id", F.explode(merged).alias("span"))
-            .select("id", "span.start", "span.end", "first_id").union(firsts.distinct())
-            .withColumnRenamed("id", id_column))
+    runs = stored(texts.mapInArrow(_write_runs, "key long, id long, start int"), "passage-runs")
+    shared = runs.groupBy("key").agg(F.min("id").alias("first_id"), F.max("id").alias("last")).where(
+        "first_id < last").drop("last")
+    order = Window.partitionBy("id").orderBy("start")
+    found = (runs.join(shared, "key").groupBy("id", "start").agg(F.min("first_id").alias("first_id"))
+             .withColumn("new", (F.col("start") > F.lag("start").over(order) + ANCHOR + GAP).cast("int"))
+             .withColumn("passage", F.sum(F.coalesce("new", F.lit(1))).over(order)))
+    return (found.groupBy("id", "passage").agg(
+        F.min("start").alias("start"), (F.max("start") + ANCHOR).alias("end"), F.min("first_id").alias("first_id"))
+        .where(f"end - start >= {LEAST_SPAN}")
+        .select(F.col("id").alias(id_column), "start", "end", "first_id"))
