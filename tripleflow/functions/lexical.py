@@ -18,17 +18,17 @@ from tripleflow.terms import (XSD_BOOLEAN, XSD_DATE, XSD_DATETIME, XSD_DECIMAL,
                               XSD_INTEGER)
 
 # Lexical grammars of the checked XML Schema datatypes (Java regex syntax).
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
-DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
-DOUBLE_PATTERN = r"^([+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?|INF|-INF|NaN)$"
-BOOLEAN_PATTERN = r"^(true|false|1|0)$"
-DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-ZONED_DATE_PATTERN = r"^([0-9]{4}-[0-9]{2}-[0-9]{2})(Z|[+-][0-9]{2}:[0-9]{2})?$"
-DATETIME_PATTERN = (r"^([0-9]{4})-([0-9]{2})-([0-9]{2})T([0-9]{2}):([0-9]{2}):([0-9]{2})"
-                    r"(\.[0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})?$")
-GYEAR_PATTERN = r"^[0-9]{4}$"
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
+DOUBLE_PATTERN = r"^([+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?|INF|-INF|NaN)\z"
+BOOLEAN_PATTERN = r"^(true|false|1|0)\z"
+DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+ZONED_DATE_PATTERN = r"^([0-9]{4}-[0-9]{2}-[0-9]{2})(Z|[+-](?:(?:0[0-9]|1[0-3]):[0-5][0-9]|14:00))?\z"
+DATETIME_PATTERN = (r"^([0-9]{4})-([0-9]{2})-([0-9]{2})T([0-9]{2}):([0-5][0-9]):([0-5][0-9])"
+                    r"(\.[0-9]+)?(Z|[+-](?:(?:0[0-9]|1[0-3]):[0-5][0-9]|14:00))?\z")
+GYEAR_PATTERN = r"^[0-9]{4}\z"
 DURATION_PATTERN = (r"^-?P(?=[0-9T])([0-9]+Y)?([0-9]+M)?([0-9]+D)?"
-                    r"(T(?=[0-9])([0-9]+H)?([0-9]+M)?([0-9]+(\.[0-9]+)?S)?)?$")
+                    r"(T(?=[0-9])([0-9]+H)?([0-9]+M)?([0-9]+(\.[0-9]+)?S)?)?\z")
 
 INTEGER_TYPE = DecimalType(38, 0)
 DECIMAL_TYPE = DecimalType(38, 12)

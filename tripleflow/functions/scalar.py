@@ -7,6 +7,8 @@ variable unbound.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
@@ -63,8 +65,14 @@ def regex_flags(flags: str = "") -> str:
     return f"(?{inline})" if inline else ""
 
 
+#: Escapes and character classes, which stay as they are, or a ``$`` that ends the text.
+_END = re.compile(r"(\\.|\[(?:\\.|[^\]\\])*\])|\$", re.DOTALL)
+
+
 def fn_regex(text: Column, pattern: str, flags: str = "") -> Column:
     """REGEX(text, pattern, flags): unanchored match with SPARQL flags."""
+    if "m" not in flags:
+        pattern = _END.sub(lambda m: m.group(1) or r"\z", pattern)
     return text.rlike(regex_flags(flags) + pattern)
 
 

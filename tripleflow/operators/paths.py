@@ -28,18 +28,17 @@ def _materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def closure(step: DataFrame, max_rounds: int = 10_000) -> DataFrame:
+def closure(step: DataFrame) -> DataFrame:
     """``step+``: distinct (src, dst) pairs joined by one or more steps.
 
     ``step`` has columns src and dst.  A node on a cycle reaches itself.
-    Raises when the loop has not converged after ``max_rounds`` rounds
-    rather than returning a truncated answer.
+    Each round stores only the pairs it found; the loop ends when there are none.
     """
     ensure_checkpoint_dir(step.sparkSession)
     step = _materialize(step.select("src", "dst").distinct())
     reached = step
     frontier = step
-    for _ in range(max_rounds):
+    while True:
         extended = (frontier.join(step.withColumnRenamed("src", "mid")
                                   .withColumnRenamed("dst", "next"),
                                   frontier["dst"] == F.col("mid"))
@@ -48,9 +47,8 @@ def closure(step: DataFrame, max_rounds: int = 10_000) -> DataFrame:
         new = _materialize(extended.join(reached, ["src", "dst"], "left_anti"))
         if new.isEmpty():
             return reached
-        reached = _materialize(reached.unionByName(new))
+        reached = reached.unionByName(new)
         frontier = new
-    raise RuntimeError(f"closure did not converge in {max_rounds} rounds")
 
 
 def reflexive_closure(step: DataFrame, nodes: DataFrame) -> DataFrame:
@@ -60,7 +58,7 @@ def reflexive_closure(step: DataFrame, nodes: DataFrame) -> DataFrame:
                                                "left_semi")).distinct()
 
 
-def reachable(starts: DataFrame, step: DataFrame, max_rounds: int = 10_000) -> DataFrame:
+def reachable(starts: DataFrame, step: DataFrame) -> DataFrame:
     """All nodes reachable from each start, the start included.
 
     ``starts`` has columns (root, node); ``step`` has (src, dst).  Returns
@@ -68,18 +66,17 @@ def reachable(starts: DataFrame, step: DataFrame, max_rounds: int = 10_000) -> D
     given roots, not to the whole closure of ``step``.
     """
     ensure_checkpoint_dir(starts.sparkSession)
-    step = step.select("src", "dst").distinct()
+    step = _materialize(step.select("src", "dst").distinct())
     reached = _materialize(starts.select("root", "node").distinct())
     frontier = reached
-    for _ in range(max_rounds):
+    while True:
         extended = (frontier.join(step, frontier["node"] == step["src"])
                     .select("root", F.col("dst").alias("node")).distinct())
         new = _materialize(extended.join(reached, ["root", "node"], "left_anti"))
         if new.isEmpty():
             return reached
-        reached = _materialize(reached.unionByName(new))
+        reached = reached.unionByName(new)
         frontier = new
-    raise RuntimeError(f"reachability did not converge in {max_rounds} rounds")
 
 
 def sequence(first: DataFrame, second: DataFrame) -> DataFrame:

@@ -162,15 +162,13 @@ def union(*frames: DataFrame) -> DataFrame:
     return reduce(lambda x, y: x.unionByName(y, allowMissingColumns=True), frames)
 
 
-def compatible_join(a: DataFrame, b: DataFrame, maybe_unbound: list[str],
-                    broadcast_limit: int = 1_000_000) -> DataFrame:
+def compatible_join(a: DataFrame, b: DataFrame, maybe_unbound: list[str]) -> DataFrame:
     """Join where a shared variable unbound on the left matches any right value.
 
     The left side is split by which of ``maybe_unbound`` are bound; each
     part is an equi-join on the variables bound in it, and the joined row
     takes the bound value.  A part with no bound shared variable pairs with
-    every right row: that product is the defined result, so the right side
-    is broadcast only when its row count is proven below ``broadcast_limit``.
+    every right row: that product is the defined result.
     """
     keys = shared(a, b)
     loose = [k for k in keys if k in maybe_unbound]
@@ -187,10 +185,7 @@ def compatible_join(a: DataFrame, b: DataFrame, maybe_unbound: list[str],
         if on:
             parts.append(part.join(b, on=on, how="inner"))
         else:
-            right = b
-            if b.count() <= broadcast_limit:
-                right = F.broadcast(b)
-            parts.append(part.crossJoin(right))
+            parts.append(part.crossJoin(b))
     return union(*parts).select(*a.columns, *[c for c in b.columns if c not in a.columns])
 
 

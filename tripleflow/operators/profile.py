@@ -49,14 +49,15 @@ def typed(graph: DataFrame, cls: str | None = None) -> DataFrame:
     """(entity, type) rows of rdf:type, optionally for one class."""
     df = graph.filter(F.col("p") == RDF_TYPE)
     if cls is not None:
-        df = df.filter(F.col("o") == cls)
+        df = df.filter((F.col("o") == cls) & (F.col("o_kind") == "iri"))
     return df.select(F.col("s").alias("entity"), F.col("o").alias("type"))
 
 
 def schema_elements(graph: DataFrame, limit: int | None = None) -> DataFrame:
     """Resources declared with one of the six RDFS/OWL kinds, ordered by type, entity."""
     kind = F.create_map(*[x for k, v in SCHEMA_KINDS.items() for x in (F.lit(k), F.lit(v))])
-    df = (graph.filter((F.col("p") == RDF_TYPE) & F.col("o").isin(list(SCHEMA_KINDS)))
+    df = (graph.filter((F.col("p") == RDF_TYPE) & F.col("o").isin(list(SCHEMA_KINDS))
+                        & (F.col("o_kind") == "iri"))
           .select(F.col("s").alias("entity"), kind[F.col("o")].alias("type"))
           .distinct())
     df = df.orderBy("type", "entity")

@@ -336,25 +336,30 @@ def _line_totals(g: DataFrame) -> DataFrame:
                  P.match(g, u, EX + "unitPrice", Var("up")))
     qv = lx.integer_value(F.col("q")["value"], F.col("q")["datatype"])
     pv = lx.decimal_value(F.col("up")["value"], F.col("up")["datatype"])
+    # Narrow operands keep every decimal of the product; only huge values need the wide types.
+    exact = F.coalesce(
+        F.try_multiply(qv.try_cast(DecimalType(16, 0)), pv.try_cast(DecimalType(21, 9))),
+        F.try_multiply(qv, pv))
     return sol.select(_v("u").alias("purchase"), _v("q").alias("quantity"),
-                      _v("up").alias("unit_price"),
-                      F.try_multiply(qv, pv).try_cast(DecimalType(38, 2)).alias("total"))
+                      _v("up").alias("unit_price"), exact.alias("exact"),
+                      exact.try_cast(DecimalType(38, 2)).alias("total"))
 
 
 def purchase_line_totals(spark: SparkSession, root: str) -> DataFrame:
     """Quantity times unit price per purchase; an ill-typed input leaves total NULL."""
-    return _line_totals(load_graph(spark, root))
+    return _line_totals(load_graph(spark, root)).drop("exact")
 
 
 _TOTALS_SQL = f"""
 , {_PURCHASE_SQL}
 , tot AS (
   SELECT purch.s AS purchase, q.o AS quantity, up.o AS unit_price,
-         CAST({_INT_SQL.format(t='q')} * {_DEC_SQL.format(t='up')} AS DECIMAL(38,2)) AS total
+         CAST({_INT_SQL.format(t='q')} * {_DEC_SQL.format(t='up')} AS DECIMAL(38,2)) AS total,
+         CAST({_INT_SQL.format(t='q')} AS DECIMAL(16,0)) * CAST({_DEC_SQL.format(t='up')} AS DECIMAL(21,9)) AS exact
   FROM purch JOIN g q ON q.s = purch.s AND q.p = 'http://kg.example.org/def/quantity'
   JOIN g up ON up.s = purch.s AND up.p = 'http://kg.example.org/def/unitPrice')
 """
-PURCHASE_LINE_TOTALS_SQL = graph_sql(_TOTALS_SQL + "SELECT * FROM tot")
+PURCHASE_LINE_TOTALS_SQL = graph_sql(_TOTALS_SQL + "SELECT purchase, quantity, unit_price, total FROM tot")
 
 
 def purchase_totals_rounded(spark: SparkSession, root: str) -> DataFrame:
@@ -362,18 +367,18 @@ def purchase_totals_rounded(spark: SparkSession, root: str) -> DataFrame:
     t = _line_totals(load_graph(spark, root))
     dec0 = DecimalType(38, 0)
     return t.select("purchase", "quantity", "unit_price", "total",
-                    sparql_round(F.col("total")).cast(dec0).alias("rounded"),
-                    F.ceil("total").cast(dec0).alias("ceil"),
-                    F.floor("total").cast(dec0).alias("floor"),
-                    F.abs("total").cast(DecimalType(38, 2)).alias("abs"))
+                    sparql_round(F.col("exact")).cast(dec0).alias("rounded"),
+                    F.ceil("exact").cast(dec0).alias("ceil"),
+                    F.floor("exact").cast(dec0).alias("floor"),
+                    F.abs("exact").cast(DecimalType(38, 2)).alias("abs"))
 
 
 PURCHASE_TOTALS_ROUNDED_SQL = graph_sql(_TOTALS_SQL + """
 SELECT purchase, quantity, unit_price, total,
-       CAST(floor(total + 0.5) AS DECIMAL(38,0)) AS rounded,
-       CAST(ceil(total) AS DECIMAL(38,0)) AS ceil,
-       CAST(floor(total) AS DECIMAL(38,0)) AS floor,
-       CAST(abs(total) AS DECIMAL(38,2)) AS abs
+       CAST(floor(exact + 0.5) AS DECIMAL(38,0)) AS rounded,
+       CAST(ceil(exact) AS DECIMAL(38,0)) AS ceil,
+       CAST(floor(exact) AS DECIMAL(38,0)) AS floor,
+       CAST(abs(exact) AS DECIMAL(38,2)) AS abs
 FROM tot
 """)
 
@@ -381,7 +386,8 @@ FROM tot
 def price_band_join(spark: SparkSession, root: str) -> DataFrame:
     """Range join of product prices with an inline table of price bands."""
     g = load_graph(spark, root)
-    sol = P.join(instances(g, EX + "Product", "x"), P.match(g, x, EX + "price", Var("pr")))
+    sol = P.join(instances(g, EX + "Product", "x", iri_only=True),
+                 P.match(g, x, EX + "price", Var("pr")))
     priced = sol.select(_v("x").alias("product"), _v("pr").alias("price"),
                         lx.decimal_value(F.col("pr")["value"], F.col("pr")["datatype"]).alias("v"))
     # The band table is three literal rows.
@@ -396,7 +402,7 @@ PRICE_BAND_JOIN_SQL = graph_sql(f"""
   SELECT t.s AS product, pr.o AS price, {_DEC_SQL.format(t='pr')} AS v FROM g t
   JOIN g pr ON pr.s = t.s AND pr.p = 'http://kg.example.org/def/price'
   WHERE t.p = 'http://www.w3.org/1999/02/22-rdf-syntax-ns#type'
-    AND t.o = 'http://kg.example.org/def/Product' AND t.o_kind = 'iri')
+    AND t.o = 'http://kg.example.org/def/Product' AND t.o_kind = 'iri' AND NOT starts_with(t.s, '_:'))
 SELECT product, price, CASE WHEN v < 10 THEN 'low' WHEN v < 100 THEN 'mid' ELSE 'high' END AS band
 FROM pr WHERE v >= 0
 """)
@@ -795,7 +801,8 @@ SELECT t.entity, r.dst FROM types t JOIN reach r ON r.src = t.class
 def category_ancestors(spark: SparkSession, root: str) -> DataFrame:
     """Products per category, counting every narrower category under it (skos:broader+)."""
     g = load_graph(spark, root)
-    categories = g.filter((F.col("p") == RDF_TYPE) & (F.col("o") == SKOS_CONCEPT)).select(
+    categories = g.filter((F.col("p") == RDF_TYPE) & (F.col("o") == SKOS_CONCEPT)
+                          & (F.col("o_kind") == IRI)).select(
         F.col("s").alias("category")).filter(~F.col("category").startswith("_:")).distinct()
     placed = P.join(instances(g, EX + "Product", "x"), P.match(g, x, EX + "category", Var("k")))
     placed = placed.select(_v("x").alias("x"), _v("k").alias("k")).distinct()

@@ -16,6 +16,7 @@ from pyspark.sql.types import DecimalType
 
 from tripleflow.functions.lexical import CHECKED_DATATYPES, is_well_typed
 from tripleflow.session import work_dir
+from tripleflow.plans.federation import remote_graphs
 from tripleflow.sources import feeds, ntriples, results, tables, turtle, writers
 from tripleflow.terms import (RDF_TYPE, RDFS_LABEL, TRIPLE_COLUMNS, XSD_DECIMAL, load_graph,
                               normalize_triples, read_table)
@@ -115,16 +116,7 @@ def turtle_round_trip(spark: SparkSession, root: str) -> DataFrame:
 
 def scoped_remote(spark: SparkSession, root: str) -> DataFrame:
     """remote_triples with blank nodes scoped per source (label L of X becomes _:src-X-L)."""
-    remote = read_table(spark, root, "remote_triples")
-
-    def scope(col):
-        return F.when(F.col(col).startswith("_:"),
-                      F.concat(F.lit("_:src-"), F.col("source"), F.lit("-"),
-                               F.substring(F.col(col), 3, 1 << 30))).otherwise(F.col(col))
-
-    scoped = remote.select(scope("s").alias("s"), "p", scope("o").alias("o"), "o_kind",
-                           "o_datatype", "o_lang")
-    return normalize_triples(scoped)
+    return normalize_triples(remote_graphs(spark, root).drop("source"))
 
 
 def merge_into_graph_table(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:

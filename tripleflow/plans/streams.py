@@ -14,7 +14,8 @@ from tripleflow.streaming import jobs
 
 
 def _table_stream(spark: SparkSession, root: str, name: str) -> DataFrame:
-    return jobs.file_stream(spark, root, f"{name}.parquet")
+    # A stream's plain path must be a folder; a pattern that only the table matches may be one file.
+    return jobs.file_stream(spark, f"{root}/{name}.parque[t]")
 
 
 def feed_ingest_stream(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:

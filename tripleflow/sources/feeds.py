@@ -32,22 +32,31 @@ def _local(tag) -> str:
     return tag.rsplit("}", 1)[-1] if isinstance(tag, str) else ""
 
 
+def _like(elem, name) -> str:
+    """``name`` in the namespace of ``elem``, so that media:title is no title."""
+    space, brace, _ = elem.tag.rpartition("}")
+    return space + brace + name
+
+
 def _child(elem, name):
     for kid in elem:
-        if _local(kid.tag) == name:
+        if kid.tag == _like(elem, name):
             return kid
     return None
 
 
 def _text(elem):
-    if elem is None:
-        return None
-    return "".join(elem.itertext()).strip()
+    return None if elem is None else "".join(elem.itertext())
+
+
+def _title(elem):
+    text = _text(_child(elem, "title"))
+    return None if text is None else text.strip()
 
 
 def _atom_link(entry):
     for kid in entry:
-        if _local(kid.tag) == "link" and kid.get("rel") in (None, "alternate"):
+        if kid.tag == _like(entry, "link") and kid.get("rel") in (None, "alternate"):
             return kid.get("href")
     return None
 
@@ -68,10 +77,10 @@ def parse_feed(status, body, max_entries: int = MAX_ENTRIES):
         if channel is None:
             return [], "rss without channel"
         items = [k for k in channel if _local(k.tag) == "item"]
-        out = [(_text(_child(it, "link")), _text(_child(it, "title"))) for it in items]
+        out = [(_text(_child(it, "link")), _title(it)) for it in items]
     elif kind == "feed":
         entries = [k for k in root if _local(k.tag) == "entry"]
-        out = [(_atom_link(en), _text(_child(en, "title"))) for en in entries]
+        out = [(_atom_link(en), _title(en)) for en in entries]
     else:
         return [], f"unsupported document root {kind}"
     return [(pos, link, title) for pos, (link, title) in enumerate(out[:max_entries])], None

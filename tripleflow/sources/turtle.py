@@ -345,7 +345,7 @@ def _parse_batches(batches, scoped: bool):
             prefix = f"_:d{doc_id}x" if scoped else "_:"
             try:
                 triples = parse_turtle(body, "", prefix)
-            except TurtleError as err:
+            except ValueError as err:
                 rows.append((doc_id, None, None, None, None, None, None, f"malformed: {err}"))
                 continue
             rows.extend((doc_id,) + t + (None,) for t in triples)
@@ -361,7 +361,7 @@ def _parse_block_batches(batches, header: str):
         for doc_id, body in zip(pdf["doc_id"], pdf["body"]):
             try:
                 triples = TurtleReader(body, base, "_:", prefixes).parse()
-            except TurtleError as err:
+            except ValueError as err:
                 rows.append((doc_id, None, None, None, None, None, None, f"malformed: {err}"))
                 continue
             rows.extend((doc_id,) + t + (None,) for t in triples)

@@ -97,16 +97,10 @@ def query_metrics_stream(tool_calls: DataFrame, table: str, checkpoint: str,
     return writer.start()
 
 
-def file_stream(spark: SparkSession, folder: str, name_glob: str | None = None,
+def file_stream(spark: SparkSession, table: str,
                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """A Parquet file source over the files arriving in ``folder`` (optionally name-filtered)."""
-    reader = spark.read
-    if name_glob:
-        reader = reader.option("pathGlobFilter", name_glob)
-    schema = reader.parquet(folder).schema
-    stream = spark.readStream.schema(schema)
-    if name_glob:
-        stream = stream.option("pathGlobFilter", name_glob)
+    """A Parquet file source over ``table``: a folder to which files are added, or a pattern."""
+    stream = spark.readStream.schema(spark.read.parquet(table).schema)
     if max_files_per_trigger:
         stream = stream.option("maxFilesPerTrigger", max_files_per_trigger)
-    return stream.parquet(folder)
+    return stream.parquet(table)
