@@ -73,11 +73,11 @@ def scan_versions(versions: DataFrame, ledger_path: str, text_column: str = "tex
 
     Findings are ordered by start, then by the rules' order.  A null text counts
     as empty and has none.  Every row is returned, repeated ones too, and other
-    columns pass through.  The ledger at ``ledger_path`` (any folder that all
+    columns pass through, and an input column ``findings`` is replaced.  The ledger at ``ledger_path`` (any folder that all
     executors reach) grows by the blobs and rule versions not seen before, those
     without findings included; scanning the same texts again reads no regex.
     """
-    spark = versions.sparkSession
+    spark, versions = versions.sparkSession, versions.drop("findings")
     text = F.coalesce(F.col(text_column).cast("string"), F.lit(""))
     blob = F.sha2(text, 256)
     wanted = spark.createDataFrame([(r.kind, r.version) for r in rules], "kind string, version int")
