@@ -79,24 +79,24 @@ def word_scores(table: np.ndarray, texts: list[str]) -> tuple[np.ndarray, np.nda
 
 
 def kernel(left: list[str], right: list[str]) -> np.ndarray:
-    """Kernel values of all pairs of two short lists of words."""
+    """Kernel values of all pairs of two lists of words; only triples that ``right`` has take memory."""
     sides = []
     for words in (left, right):
         kinds, word, _ = letters(words)
-        vectors = np.zeros((len(words), _SIZE ** 3), np.float32) if len(words) <= LANDMARKS else None
         scale = norms(word, len(words))
-        entries = [(word[at], codes, weight / scale[word[at]]) for at, codes, weight in subsequences(kinds, word)]
-        if vectors is not None:
-            for row, codes, weight in entries:
-                np.add.at(vectors, (row, codes), weight)
-        sides.append((entries, vectors, len(words)))
-    entries, _, rows = sides[0]
-    out = np.zeros((rows, len(right)))
-    transposed = np.ascontiguousarray(sides[1][1].T)
-    for row, codes, weight in entries:
-        for at in range(0, len(row), 50_000):
-            part = slice(at, at + 50_000)
-            np.add.at(out, row[part], transposed[codes[part]] * weight[part, None])
+        sides.append([(word[at], codes, weight / scale[word[at]]) for at, codes, weight in subsequences(kinds, word)])
+    used = np.unique(np.concatenate([np.zeros(0, np.int64), *(codes for _, codes, _ in sides[1])]))
+    place = np.full(_SIZE ** 3, -1)
+    place[used] = np.arange(len(used))
+    vectors = np.zeros((len(used), len(right)))
+    for word, codes, weight in sides[1]:
+        np.add.at(vectors, (place[codes], word), weight)
+    out = np.zeros((len(left), len(right)))
+    for word, codes, weight in sides[0]:
+        shared = np.flatnonzero(place[codes] >= 0)
+        for at in range(0, len(shared), 5_000):
+            part = shared[at:at + 5_000]
+            np.add.at(out, word[part], vectors[place[codes[part]]] * weight[part, None])
     return out
 
 
