@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripleflow.llm.batches import stored
+from tripleflow.llm.batches import BROADCAST_BYTES, stored
 from tripleflow.llm.statistics import COUNTS, feature_matrix, with_counts
 
 #: Columns of feature_matrix that are compared.  Length, repeats and vocabulary are left to the
@@ -29,6 +29,8 @@ FLOOR = 0.03
 #: A text is rejected beyond the chi-squared quantile of this many normal standard deviations.
 DEVIATIONS = 10.0
 
+#: More than a row of estimates takes, without its group's name.
+_ROW_BYTES = 512
 _PAIRS = list(combinations_with_replacement(range(SIZE), 2))
 
 
@@ -109,24 +111,27 @@ def judge_quality(docs: DataFrame, id_column: str = "doc_id", text_column: str =
         sizes.join(sizes.groupBy("lang").agg(F.sum(F.when(F.col("count") < LEAST_ROWS, F.col("count"))).alias("pool")), "lang")
         .select("lang", "source", F.when(F.col("count") >= LEAST_ROWS, F.to_json(F.array("lang", "source")))
                 .when(F.col("pool") >= LEAST_ROWS, F.to_json(F.array("lang"))).otherwise("[]").alias("cell")), "cells")
-    good = table.where("not base_failed").join(pools, ["lang", "source"])
+    rows, names_bytes = pools.agg(F.count("*"), F.sum(F.octet_length(F.concat("lang", "source", "cell")))).first()
+    # every table below has at most one row for each of these; few are broadcast, many are shuffled
+    beside = F.broadcast if rows * _ROW_BYTES + (names_bytes or 0) <= BROADCAST_BYTES else lambda side: side
+    good = table.where("not base_failed").join(beside(pools), ["lang", "source"])
 
     # start: closest to the medians, in units of the median deviation
     names = [f"x{i}" for i in range(SIZE)]
     half = lambda c: F.percentile_approx(c, F.lit(0.5), F.lit(1000))
     medians = stored(good.groupBy("cell").agg(*(half(F.col(x)).alias(f"c{x}") for x in names)), "medians")
-    off = good.join(medians, "cell")
+    off = good.join(beside(medians), "cell")
     spreads = stored(medians.join(off.groupBy("cell").agg(
         *(half(F.abs(F.col(x) - F.col(f"c{x}"))).alias(f"d{x}") for x in names)), "cell"), "deviations")
     distance = sum((((F.col(x) - F.col(f"c{x}")) / (F.col(f"d{x}") + FLOOR)) ** 2 for x in names), F.lit(0.0))
-    current, volume = good.join(spreads, "cell").withColumn("distance", distance), None
+    current, volume = good.join(beside(spreads), "cell").withColumn("distance", distance), None
     while True:
         edges = stored(current.groupBy("cell").agg(
             F.percentile_approx("distance", F.lit(CORE_SHARE), F.lit(1000)).alias("edge")), "core-edges")
-        core = current.join(edges, "cell").where("distance <= edge")
+        core = current.join(beside(edges), "cell").where("distance <= edge")
         estimates = stored(_estimates(_moments(core)), "estimates")
         new = estimates.agg(F.avg("volume")).first()[0]
-        current = good.join(estimates, "cell").withColumn("distance", _distance())
+        current = good.join(beside(estimates), "cell").withColumn("distance", _distance())
         if new is None or volume is not None and new > volume - 0.01:
             break
         volume = new
@@ -134,7 +139,7 @@ def judge_quality(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     # the core's distances are scaled so that their median is that of the chi-squared law
     scale = stored(current.groupBy("cell").agg(half(F.col("distance")).alias("middle"), F.count("*").alias("n")), "scales")
     cells = pools.join(estimates, "cell").join(scale, "cell")
-    judged = (table.join(cells, ["lang", "source"], "left")
+    judged = (table.join(beside(cells), ["lang", "source"], "left")
               .withColumn("distance", F.when(~F.col("base_failed"), _distance() * _quantile(0.0) / F.col("middle"))))
     extreme = (F.col("distance") > _quantile(DEVIATIONS)) & (F.col("n") >= LEAST_ROWS)
     return judged.select(F.col("id").alias(id_column), *COUNTS, "base_failed", "distance",
