@@ -166,3 +166,31 @@ def test_result_sets(spark):
         (1, 1, "x", "bnode", "b0", "", ""),
         (1, 2, "y", "literal", "5", XSD + "integer", "")]
     assert [r.result_id for r in rejects.collect()] == [3]
+
+
+HEAD = "@prefix:<http://x/> .\n@prefix xsd:<http://www.w3.org/2001/XMLSchema#> .\n"
+
+
+@pytest.mark.parametrize("statement, expected", [
+    (":s :ok true.", ("true", "literal", XSD + "boolean", "")),
+    (':s :n "5" ^^xsd:integer .', ("5", "literal", XSD + "integer", "")),
+    (':s :n "hi" @EN .', ("hi", "literal", RDF + "langString", "en")),
+])
+def test_turtle_allows_tight_and_loose_spacing(statement, expected):
+    assert [t[2:] for t in turtle.parse_turtle(HEAD + statement)] == [expected]
+
+
+@pytest.mark.parametrize("escape", ["\\uD83D", "\\UFFFFFFFF", "\\U00110000"])
+def test_turtle_rejects_escapes_that_are_no_character(escape):
+    for statement in (f':s :p "{escape}" .', f":s :p <http://x/{escape}> ."):
+        with pytest.raises(turtle.TurtleError):
+            turtle.parse_turtle(HEAD + statement)
+
+
+def test_ntriples_lines_with_breaks(spark):
+    # Lines made up for the test: a Windows line end, and breaks inside a statement.
+    lines = [("a.nt", 1, "<http://x/s> <http://x/p> <http://x/o> .\r"),
+             ("a.nt", 2, "a\nb\nc\nd\ne\nf"), ("a.nt", 3, '<http://x/s> <http://x/p> "a\nb" .')]
+    triples, rejects = ntriples.parse_lines(spark.createDataFrame(lines, "file string, line_no bigint, line string"))
+    assert triples_of(triples) == [("http://x/s", "http://x/p", "http://x/o", "iri", "", "")]
+    assert sorted(r.line_no for r in rejects.collect()) == [2, 3]

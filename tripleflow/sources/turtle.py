@@ -43,7 +43,9 @@ DOUBLE = re.compile(r"[+-]?(?:[0-9]+\.[0-9]*[eE][+-]?[0-9]+|\.[0-9]+[eE][+-]?[0-
 DECIMAL = re.compile(r"[+-]?[0-9]*\.[0-9]+")
 INTEGER = re.compile(r"[+-]?[0-9]+")
 WS = re.compile(r"(?:[ \t\r\n]+|#[^\r\n]*)*")
-KEYWORD_END = re.compile(f"[{_CHARS}:.]")
+# What makes a keyword the beginning of a longer name; a final dot ends the statement instead.
+LONGER_NAME = re.compile(f"\\.*[{_CHARS}:]")
+LONGER_TAG = re.compile("[A-Za-z0-9-]")
 SCHEME = re.compile(r"^[A-Za-z][A-Za-z0-9+.\-]*:")
 ECHAR = {"t": "\t", "b": "\b", "n": "\n", "r": "\r", "f": "\f", '"': '"', "'": "'", "\\": "\\"}
 LOCAL_ESC = re.compile(r"\\([_~.\-!$&'()*+,;=/?#@%])")
@@ -54,8 +56,15 @@ class TurtleError(ValueError):
     """The text is not a Turtle document."""
 
 
+def _character(escape: re.Match) -> str:
+    number = int(escape.group(1) or escape.group(2), 16)
+    if number > 0x10FFFF or 0xD800 <= number < 0xE000:
+        raise TurtleError(f"{escape.group(0)} is no character")
+    return chr(number)
+
+
 def _uchar(text: str) -> str:
-    return UCHAR.sub(lambda m: chr(int(m.group(1) or m.group(2), 16)), text)
+    return UCHAR.sub(_character, text)
 
 
 class TurtleReader:
@@ -92,8 +101,8 @@ class TurtleReader:
         chunk = self.text[self.pos:self.pos + len(word)]
         if (chunk.lower() if case_insensitive else chunk) != word:
             return False
-        after = self.text[self.pos + len(word):self.pos + len(word) + 1]
-        return not (after and KEYWORD_END.match(after))
+        longer = LONGER_TAG if word.startswith("@") else LONGER_NAME
+        return not longer.match(self.text, self.pos + len(word))
 
     # -- terms --------------------------------------------------------------------------
     def resolve(self, iri: str) -> str:
@@ -144,7 +153,7 @@ class TurtleReader:
                 m = UCHAR.match(text, i)
                 if not m:
                     self.error("bad escape in string")
-                out.append(chr(int(m.group(1) or m.group(2), 16)))
+                out.append(_character(m))
                 i = m.end()
                 continue
             if long:
@@ -162,6 +171,7 @@ class TurtleReader:
 
     def literal(self):
         lexical = self.string()
+        self.skip()
         m = LANGTAG.match(self.text, self.pos)
         if m:
             self.pos = m.end()
