@@ -83,10 +83,14 @@ def used_properties(graph: DataFrame) -> DataFrame:
 
 
 def typed_entities(graph: DataFrame) -> DataFrame:
-    """One row per (entity, entity label, type, type label); types and labels multiply."""
+    """One row per (entity, entity label, type, type label); types and labels multiply.
+
+    Type labels are looked up once per class, so a popular class meets the label
+    table as one row; the small result then joins the entities.
+    """
     pairs = typed(graph).distinct()
     df = with_labels(pairs, "entity", graph, "elabel", "elabel_lang")
-    df = with_labels(df, "type", graph, "tlabel", "tlabel_lang")
+    df = df.join(classes_in_use(graph).withColumnsRenamed({"label": "tlabel", "label_lang": "tlabel_lang"}), "type")
     return df.select("entity", "elabel", "elabel_lang", "type", "tlabel", "tlabel_lang").distinct()
 
 
