@@ -6,7 +6,7 @@ import duckdb
 
 from tripleflow.functions.tokens import count_tokens_local, token_count
 from tripleflow.plans import graph_queries, service_log
-from tripleflow.terms import read_table
+from tripleflow.terms import load_graph, read_table
 
 
 def graph_rows(root):
@@ -148,3 +148,23 @@ def test_order_persons_by_age_positions(spark, odd_root):
     unbound = [r for r in rows if r.age is None]
     assert rows[:len(unbound)] == unbound
     assert [r.person for r in unbound] == sorted(r.person for r in unbound)
+
+
+def test_assemblies_are_described_whole(spark, sf_small):
+    graph = {tuple(r) for r in load_graph(spark, sf_small, ("assembly_triples",)).collect()}
+    outgoing = {}
+    for triple in graph:
+        outgoing.setdefault(triple[0], []).append(triple)
+    expected = set()
+    for node in outgoing:
+        if node.startswith("_:"):
+            continue
+        waiting, seen = [node], {node}
+        while waiting:
+            for triple in outgoing.get(waiting.pop(), []):
+                expected.add((node, *triple))
+                if triple[3] == "bnode" and triple[2] not in seen:
+                    seen.add(triple[2])
+                    waiting.append(triple[2])
+    got = [tuple(r) for r in service_log.describe_assemblies(spark, sf_small).collect()]
+    assert len(got) == len(set(got)) and set(got) == expected

@@ -193,13 +193,27 @@ def text_search_batch(spark: SparkSession, root: str) -> DataFrame:
     return found.unionByName(errors)
 
 
-def describe_requested(spark: SparkSession, root: str) -> DataFrame:
-    """Each requested subject's outgoing triples plus those of blank nodes reachable from it."""
-    graph = load_graph(spark, root)
-    nodes = (calls(spark, root, "find_relationships", "graph_visualization")
-             .select(F.col("arg").alias("root")).filter(F.col("root").isNotNull()).distinct())
+def describe(graph: DataFrame, nodes: DataFrame) -> DataFrame:
+    """(node, triple): each node's outgoing triples and those of all blank nodes below it.
+
+    ``nodes`` has one column, ``root``.  IRIs on the way are not followed, cycles
+    end, and a description has no limit of size or depth.
+    """
     step = (graph.filter(F.col("o_kind") == "bnode")
             .select(F.col("s").alias("src"), F.col("o").alias("dst")))
     reached = paths.reachable(nodes.withColumn("node", F.col("root")), step)
     return reached.join(graph, reached["node"] == graph["s"]).select(
         F.col("root").alias("node"), *[graph[c] for c in TRIPLE_COLUMNS])
+
+
+def describe_requested(spark: SparkSession, root: str) -> DataFrame:
+    """Each requested subject's outgoing triples plus those of blank nodes reachable from it."""
+    nodes = (calls(spark, root, "find_relationships", "graph_visualization")
+             .select(F.col("arg").alias("root")).filter(F.col("root").isNotNull()).distinct())
+    return describe(load_graph(spark, root), nodes)
+
+
+def describe_assemblies(spark: SparkSession, root: str) -> DataFrame:
+    """The whole description of every named resource in a graph of nested assemblies."""
+    graph = load_graph(spark, root, ("assembly_triples",))
+    return describe(graph, graph.filter(~F.col("s").startswith("_:")).select(F.col("s").alias("root")).distinct())
