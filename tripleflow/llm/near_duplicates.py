@@ -94,6 +94,13 @@ def _set_writer(size: int):
     return write
 
 
+def _candidates(members: DataFrame, percent: int) -> DataFrame:
+    """The pairs (u, v) of a bucket's member and centre whose set sizes allow the similarity."""
+    return (members.where("id <> centre.id and "
+                          f"least(n, centre.n) * 100 >= greatest(n, centre.n) * {percent}")
+            .select(F.greatest("id", "centre.id").alias("u"), F.least("id", "centre.id").alias("v")).distinct())
+
+
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (u, v) whose shingle sets reach the similarity."""
     both = (pairs.join(sets.select(F.col("id").alias("u"), F.col("shingles").alias("a")), "u")
@@ -130,15 +137,19 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     classes = stored(named.groupBy("digest").agg(
         F.min("id").alias("id"), F.first("n_shingles").alias("n"), F.first("bands").alias("bands")), "set-classes")
     buckets = classes.select("id", "n", F.explode("bands").alias("bucket"))
-    shared = buckets.groupBy("bucket").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high")
-    live = stored(buckets.join(shared.select("bucket"), "bucket"), "bucket-members")
-    sets = stored(restrict(texts, live.select("id").distinct(), "id").mapInArrow(
+    first = buckets.groupBy("bucket").agg(
+        F.min(F.struct("id", "n")).alias("centre"), F.max("id").alias("high")).where("centre.id < high")
+    members = stored(buckets.join(first.select("bucket", "centre"), "bucket"), "bucket-members")
+    sets = stored(restrict(texts, members.select("id").distinct(), "id").mapInArrow(
         _set_writer(shingle_words), "id long, shingles array<long>"), "shingle-sets")
 
-    labels = spark.createDataFrame([], "id long, component long")
-    centres = 1
+    links = stored(_confirmed(_candidates(members, percent), sets, percent), "links")
+    labels = stored(connected_components(links), "components")
+    live = members.where("id <> centre.id").drop("centre")
+    centres = CENTRE_GROWTH
     while True:
-        live = (live.join(labels, "id", "left").withColumn("component", F.coalesce("component", "id")))
+        live = live.join(labels.withColumnRenamed("node", "id"), "id", "left").withColumn(
+            "component", F.coalesce("component", "id"))
         open_buckets = live.groupBy("bucket").agg(
             F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("bucket")
         live = stored(live.join(open_buckets, "bucket"), "open-members")
@@ -146,20 +157,16 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
             break
         chosen = (live.groupBy("bucket", F.pmod(F.xxhash64("id"), F.lit(centres)).alias("part"))
                   .agg(F.min(F.struct("id", "n", "component")).alias("centre")).select("bucket", "centre"))
-        pairs = (live.join(chosen, "bucket")
-                 .where("component <> centre.component and "
-                        f"least(n, centre.n) * 100 >= greatest(n, centre.n) * {percent}")
-                 .select(F.greatest("id", "centre.id").alias("u"), F.least("id", "centre.id").alias("v")).distinct())
-        links = stored(_confirmed(pairs, sets, percent), "links")
+        apart = live.join(chosen, "bucket").where("component <> centre.component")
+        links = stored(_confirmed(_candidates(apart, percent), sets, percent), "links")
         if not links.isEmpty():
-            known = labels.select(F.col("id").alias("u"), F.col("component").alias("v"))
-            labels = stored(connected_components(links.union(known)).select(
-                F.col("node").alias("id"), "component"), "components")
+            known = labels.select(F.col("node").alias("u"), F.col("component").alias("v"))
+            labels = stored(connected_components(links.union(known)), "components")
         done = chosen.select("bucket", F.col("centre.id").alias("id"))
         live = live.drop("component").join(done, ["bucket", "id"], "left_anti")
         centres *= CENTRE_GROWTH
 
-    roots = classes.select("digest", "id").join(labels, "id", "left").select(
+    roots = classes.join(labels, F.col("id") == F.col("node"), "left").select(
         "digest", F.coalesce("component", "id").alias("component_id"))
     linked = named.select("id", "n_shingles", "digest").join(roots, "digest").drop("digest")
     alone = signed.where("id is null or digest is null").select("id", "n_shingles", F.col("id").alias("component_id"))
