@@ -8,10 +8,13 @@ from pyspark.sql import functions as F
 from tripleflow.llm.batches import stored
 
 
-def _state(edges: DataFrame) -> tuple:
-    """Count and order-free hash of an edge table: equal states mean that nothing moved."""
-    row = edges.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
-    return tuple(row)
+def _settled(edges: DataFrame) -> bool:
+    """Whether each component is one star: a node is a root, or the leaf of one edge."""
+    ends = edges.select(F.explode(F.array(
+        F.struct(F.col("u").alias("node"), F.lit(1).alias("leaf")),
+        F.struct(F.col("v").alias("node"), F.lit(0).alias("leaf")))).alias("end")).select("end.*")
+    nodes = ends.groupBy("node").agg(F.sum("leaf").alias("edges"), F.min("leaf").alias("leaf"))
+    return not nodes.agg(F.expr("count_if(edges > 1 or edges = 1 and leaf = 0)")).first()[0]
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -24,8 +27,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     edges = stored(edges.select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v"))
                    .where("u <> v").distinct(), "edges")
-    before = _state(edges)
-    while before[0]:
+    while not _settled(edges):
         both = edges.union(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
         low = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
         up = both.where("v > u").join(low, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
@@ -35,9 +37,5 @@ def connected_components(edges: DataFrame) -> DataFrame:
             down.select("u", F.col("m").alias("v"))
             .union(down.where("v <> m").select(F.col("v").alias("u"), F.col("m").alias("v")))
             .distinct(), "edges")
-        after = _state(edges)
-        if after == before:
-            break
-        before = after
     roots = edges.select(F.col("v").alias("node"), F.col("v").alias("component")).distinct()
     return edges.select(F.col("u").alias("node"), F.col("v").alias("component")).union(roots)
