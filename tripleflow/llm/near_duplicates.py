@@ -13,9 +13,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tripleflow.llm.batches import (
     mix, restrict, shingle_hashes, stored, text_slices, word_hashes, word_spans)
@@ -30,6 +29,11 @@ _PIECE = 1 << 10
 CENTRE_GROWTH = 16
 #: Hashes that one Arrow batch of sets holds before it is sent.
 _HELD_HASHES = 1 << 20
+#: A sketch keeps this many bits of each signature value, packed into 64-bit integers.
+_SKETCH_BITS = 4
+_SKETCH_LONGS = 2 * BANDS * PERMUTATIONS_PER_BAND * _SKETCH_BITS // 64
+#: Standard deviations that a sketch may differ by more than two sets of the least similarity do.
+SKETCH_MARGIN = 5
 
 
 def _sets(column: pa.Array, size: int) -> Iterator[np.ndarray]:
@@ -49,7 +53,7 @@ def _signer(size: int):
 
     room = np.empty((count, _PIECE), np.uint64)
 
-    def bands(own: np.ndarray) -> np.ndarray:
+    def bands(own: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         low = high = None
         for at in range(0, len(own), _PIECE):
             piece = own[at:at + _PIECE]
@@ -60,18 +64,22 @@ def _signer(size: int):
         key = np.arange(BANDS, dtype=np.uint64)
         for value in np.concatenate([low.reshape(BANDS, -1), high.reshape(BANDS, -1)], axis=1).T:
             key = mix(key * np.uint64(0x9E3779B97F4A7C15) + value)
-        return key.view(np.int64)
+        bits = (mix(np.concatenate([low, high])) & np.uint64(15)).astype(np.uint8)
+        return key.view(np.int64), (bits[::2] | bits[1::2] << 4).view(np.int64)
 
     def sign(batches):
         for batch in batches:
-            counts, digests, keys = [], [], []
+            counts, digests, keys, sketches = [], [], [], []
             for own in _sets(batch.column(1), size):
                 counts.append(len(own))
                 digests.append(hashlib.blake2b(own.tobytes(), digest_size=16).digest() if len(own) else None)
-                keys.append(bands(own) if len(own) else None)
+                key, sketch = bands(own) if len(own) else (None, None)
+                keys.append(key)
+                sketches.append(sketch)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(counts, pa.int64()), pa.array(digests, pa.binary()),
-                 pa.array(keys, pa.list_(pa.int64()))], ["id", "n_shingles", "digest", "bands"])
+                 pa.array(keys, pa.list_(pa.int64())), pa.array(sketches, pa.list_(pa.int64()))],
+                ["id", "n_shingles", "digest", "bands", "sketch"])
 
     return sign
 
@@ -101,6 +109,18 @@ def _candidates(members: DataFrame, percent: int) -> DataFrame:
             .select(F.greatest("id", "centre.id").alias("u"), F.least("id", "centre.id").alias("v")).distinct())
 
 
+def _alike(a: str, b: str, percent: int) -> Column:
+    """Whether two sketches let their sets reach the similarity.
+
+    Signature values agree as often as the sets are similar; where they do not, half of the bits differ.
+    """
+    values, apart = 2 * BANDS * PERMUTATIONS_PER_BAND, 1 - percent / 100
+    mean = apart * _SKETCH_BITS / 2
+    spread = apart * _SKETCH_BITS * (_SKETCH_BITS + 1) / 4 - mean ** 2
+    differing = sum((F.bit_count(F.col(a)[k].bitwiseXOR(F.col(b)[k])) for k in range(_SKETCH_LONGS)), F.lit(0))
+    return differing <= values * mean + SKETCH_MARGIN * (values * spread) ** 0.5
+
+
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (u, v) whose shingle sets reach the similarity."""
     both = (pairs.join(sets.select(F.col("id").alias("u"), F.col("shingles").alias("a")), "u")
@@ -125,17 +145,19 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     Equal sets are reduced to one representative before any comparison.  In a
     bucket, a few centres are compared with all members that are not yet in the
     centre's component; centres are then done with, and the rest go on with
-    CENTRE_GROWTH times as many.  So no link is lost, while a bucket of near copies costs one
-    comparison per member.
+    CENTRE_GROWTH times as many.  So a bucket of near copies costs one comparison per
+    member.  From the second round on, only pairs whose signatures agree about as often as
+    similar sets do have their sets compared; a link fails this once in millions.
     """
     spark = docs.sparkSession
     texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).cast("string").alias("text"))
-    signed = stored(texts.mapInArrow(_signer(shingle_words), T.StructType([
-        T.StructField("id", T.LongType()), T.StructField("n_shingles", T.LongType()),
-        T.StructField("digest", T.BinaryType()), T.StructField("bands", T.ArrayType(T.LongType()))])), "signatures")
+    signed = stored(texts.mapInArrow(
+        _signer(shingle_words),
+        "id long, n_shingles long, digest binary, bands array<long>, sketch array<long>"), "signatures")
     named = signed.where("id is not null and digest is not null")
     classes = stored(named.groupBy("digest").agg(
-        F.min("id").alias("id"), F.first("n_shingles").alias("n"), F.first("bands").alias("bands")), "set-classes")
+        F.min("id").alias("id"), F.first("n_shingles").alias("n"), F.first("bands").alias("bands"),
+        F.first("sketch").alias("sketch")), "set-classes")
     buckets = classes.select("id", "n", F.explode("bands").alias("bucket"))
     first = buckets.groupBy("bucket").agg(
         F.min(F.struct("id", "n")).alias("centre"), F.max("id").alias("high")).where("centre.id < high")
@@ -145,7 +167,7 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
 
     links = stored(_confirmed(_candidates(members, percent), sets, percent), "links")
     labels = stored(connected_components(links), "components")
-    live = members.where("id <> centre.id").drop("centre")
+    live = members.where("id <> centre.id").drop("centre").join(classes.select("id", "sketch"), "id")
     centres = CENTRE_GROWTH
     while True:
         live = live.join(labels.withColumnRenamed("node", "id"), "id", "left").withColumn(
@@ -156,8 +178,9 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
         if live.isEmpty():
             break
         chosen = (live.groupBy("bucket", F.pmod(F.xxhash64("id"), F.lit(centres)).alias("part"))
-                  .agg(F.min(F.struct("id", "n", "component")).alias("centre")).select("bucket", "centre"))
-        apart = live.join(chosen, "bucket").where("component <> centre.component")
+                  .agg(F.min(F.struct("id", "n", "component", "sketch")).alias("centre")).select("bucket", "centre"))
+        apart = live.join(chosen, "bucket").where(
+            (F.col("component") != F.col("centre.component")) & _alike("sketch", "centre.sketch", percent))
         links = stored(_confirmed(_candidates(apart, percent), sets, percent), "links")
         if not links.isEmpty():
             known = labels.select(F.col("node").alias("u"), F.col("component").alias("v"))
