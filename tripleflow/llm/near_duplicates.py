@@ -25,8 +25,8 @@ BANDS = 32
 PERMUTATIONS_PER_BAND = 3
 #: Shingles hashed at once; longer sets are folded piece by piece.
 _PIECE = 1 << 10
-#: Each round compares a bucket's members with this many times more centres.
-CENTRE_GROWTH = 16
+#: Centres of a bucket that gather the copies its first centre has missed.
+MORE_CENTRES = 16
 #: Hashes that one Arrow batch of sets holds before it is sent.
 _HELD_HASHES = 1 << 20
 #: A sketch keeps this many bits of each signature value, packed into 64-bit integers.
@@ -131,6 +131,40 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             .select("u", "v"))
 
 
+def _open(members: DataFrame, labels: DataFrame) -> DataFrame:
+    """Members, with their components, of the buckets that still hold several components."""
+    placed = members.join(labels.withColumnRenamed("node", "id"), "id", "left").withColumn(
+        "component", F.coalesce("component", "id"))
+    buckets = placed.groupBy("bucket").agg(
+        F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    return placed.join(buckets.select("bucket"), "bucket")
+
+
+def _common(sets: DataFrame) -> DataFrame:
+    """How many shingles of each set occur in any other one: no two sets can share more."""
+    lone = (sets.select("id", F.explode("shingles").alias("shingle"))
+            .groupBy("shingle").agg(F.min("id").alias("id"), F.count("*").alias("sets")).where("sets = 1")
+            .groupBy("id").agg(F.count("*").alias("lone")))
+    return sets.join(lone, "id", "left").select("id", (F.size("shingles") - F.coalesce("lone", F.lit(0))).alias("common"))
+
+
+def _centre() -> Column:
+    return F.struct("id", "n", "component", "common", "sketch")
+
+
+def _some_centres(live: DataFrame) -> DataFrame:
+    """Up to MORE_CENTRES members of each bucket."""
+    parts = live.groupBy("bucket", F.pmod(F.xxhash64("id"), F.lit(MORE_CENTRES)).alias("part"))
+    return parts.agg(F.min(_centre()).alias("centre")).select("bucket", "centre")
+
+
+def _outside_largest(live: DataFrame) -> DataFrame:
+    """The members outside their bucket's largest component; any two components have one of them."""
+    largest = (live.groupBy("bucket", "component").agg(F.count("*").alias("members"))
+               .groupBy("bucket").agg(F.max_by("component", F.struct("members", "component")).alias("largest")))
+    return live.join(largest, "bucket").where("component <> largest").select("bucket", _centre().alias("centre"))
+
+
 def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                     shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """Group documents whose shingle sets have a Jaccard similarity of ``percent`` or more.
@@ -143,13 +177,13 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     Rows that share an id count as one document.
 
     Equal sets are reduced to one representative before any comparison.  In a
-    bucket, a few centres are compared with all members that are not yet in the
-    centre's component; centres are then done with, and the rest go on with
-    CENTRE_GROWTH times as many.  So a bucket of near copies costs one comparison per
-    member.  From the second round on, only pairs whose signatures agree about as often as
-    similar sets do have their sets compared; a link fails this once in millions.
+    bucket, one centre is compared with all members, then a few more centres with those in
+    other components, and last every member outside the largest component with all others.
+    So no pair of components stays uncompared, while a bucket of near copies costs little more
+    than one comparison per member.  After the first centre, sets are compared only if they have enough
+    shingles that occur in other sets too, and signatures that agree about as often as
+    those of similar sets do; a link fails the latter once in millions.
     """
-    spark = docs.sparkSession
     texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).cast("string").alias("text"))
     signed = stored(texts.mapInArrow(
         _signer(shingle_words),
@@ -167,27 +201,20 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
 
     links = stored(_confirmed(_candidates(members, percent), sets, percent), "links")
     labels = stored(connected_components(links), "components")
-    live = members.where("id <> centre.id").drop("centre").join(classes.select("id", "sketch"), "id")
-    centres = CENTRE_GROWTH
-    while True:
-        live = live.join(labels.withColumnRenamed("node", "id"), "id", "left").withColumn(
-            "component", F.coalesce("component", "id"))
-        open_buckets = live.groupBy("bucket").agg(
-            F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("bucket")
-        live = stored(live.join(open_buckets, "bucket"), "open-members")
-        if live.isEmpty():
-            break
-        chosen = (live.groupBy("bucket", F.pmod(F.xxhash64("id"), F.lit(centres)).alias("part"))
-                  .agg(F.min(F.struct("id", "n", "component", "sketch")).alias("centre")).select("bucket", "centre"))
-        apart = live.join(chosen, "bucket").where(
-            (F.col("component") != F.col("centre.component")) & _alike("sketch", "centre.sketch", percent))
+    live = stored(_open(members.where("id <> centre.id").drop("centre"), labels), "open-members")
+    held = _common(restrict(sets, live.select("id").distinct(), "id"))
+    live = live.join(stored(held.join(classes.select("id", "sketch"), "id"), "common-counts"), "id")
+    for choose in (_some_centres, _outside_largest):
+        apart = live.join(choose(live), "bucket").where(
+            "component <> centre.component and "
+            f"least(common, centre.common) * {100 + percent} >= (n + centre.n) * {percent}").where(
+            _alike("sketch", "centre.sketch", percent))
         links = stored(_confirmed(_candidates(apart, percent), sets, percent), "links")
         if not links.isEmpty():
             known = labels.select(F.col("node").alias("u"), F.col("component").alias("v"))
             labels = stored(connected_components(links.union(known)), "components")
-        done = chosen.select("bucket", F.col("centre.id").alias("id"))
-        live = live.drop("component").join(done, ["bucket", "id"], "left_anti")
-        centres *= CENTRE_GROWTH
+        if choose is _some_centres:
+            live = stored(_open(live.drop("component"), labels), "open-members")
 
     roots = classes.join(labels, F.col("id") == F.col("node"), "left").select(
         "digest", F.coalesce("component", "id").alias("component_id"))
