@@ -95,7 +95,8 @@ def _set_writer(size: int):
                 sets.append(own.view(np.int64))
                 held += len(own)
                 if held >= _HELD_HASHES:
-                    yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(sets, schema[1].type)], schema=schema)
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(ids, pa.int64()), pa.array(sets, schema[1].type)], schema=schema)
                     ids, sets, held = [], [], 0
             yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(sets, schema[1].type)], schema=schema)
 
@@ -145,7 +146,8 @@ def _common(sets: DataFrame) -> DataFrame:
     lone = (sets.select("id", F.explode("shingles").alias("shingle"))
             .groupBy("shingle").agg(F.min("id").alias("id"), F.count("*").alias("sets")).where("sets = 1")
             .groupBy("id").agg(F.count("*").alias("lone")))
-    return sets.join(lone, "id", "left").select("id", (F.size("shingles") - F.coalesce("lone", F.lit(0))).alias("common"))
+    return sets.join(lone, "id", "left").select(
+        "id", (F.size("shingles") - F.coalesce("lone", F.lit(0))).alias("common"))
 
 
 def _centre() -> Column:
