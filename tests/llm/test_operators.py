@@ -137,6 +137,25 @@ def test_shared_passages_name_every_document(spark):
     assert all(150 <= r["start"] and r["end"] <= 205 for r in out)
 
 
+def test_no_shared_passage_is_lost_to_its_length_or_an_edit(spark):
+    docs, want = [], {}
+    for i in range(300):
+        words = prose(5000 + i, 50 + i % 31).split()
+        edited = list(words)
+        if i % 3:
+            edited[len(words) // 2 + i % 7 - 3] = "changed"
+        for k, own in enumerate((words, edited)):
+            docs.append((2 * i + k, f"{prose(6000 + 2 * i + k, 60)} {' '.join(own)} {prose(7000 + 2 * i + k, 60)}"))
+            want[2 * i + k] = (60, 60 + len(own), 2 * i)
+    short = prose(62, 40)
+    docs += [(900 + k, f"{prose(8000 + k, 60)} {short} {prose(8100 + k, 60)}") for k in range(3)]
+    out = repeated_passages(spark.createDataFrame(docs, "doc_id long, text string")).collect()
+    assert sorted(r["doc_id"] for r in out) == sorted(want)
+    for r in out:
+        start, end, first = want[r["doc_id"]]
+        assert abs(r["start"] - start) <= 2 and abs(r["end"] - end) <= 2 and r["first_id"] == first
+
+
 def test_language_quality_and_toxicity_hold_on_unseen_rows(spark):
     rows = []
     for i in range(400):

@@ -1,30 +1,33 @@
-"""Passages that several documents share, by compact windows over min-hashed shingles.
+"""Passages that several documents share, by compact windows over min-hashed runs of words.
 
-All subsequences of at least WINDOW shingles that share their smallest hash form one
+All subsequences of at least WINDOW runs that share their smallest hash form one
 compact window, a node of the text's Cartesian tree, so a few windows stand for every
-passage.  Texts meet where the same run of words begins or ends at their windows'
-centres; runs that overlap or lie close are joined to passages.
+passage.  Texts that have a window's centre in common are compared word by word around
+it, across edits, and what is similar over 50 words is a passage.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripleflow.llm.batches import shingle_hashes, stored, text_slices, word_hashes, word_spans
+from tripleflow.llm.batches import restrict, shingle_hashes, stored, text_slices, word_hashes, word_spans
 
+#: Similarity is the share of common runs of so many words, at least 0.8.
 SHINGLE = 5
-#: Shortest window in shingles; each text has a centre in any run of so many.
-WINDOW = 20
-#: Words of a run at a centre that two texts must share exactly.
-ANCHOR = 16
-#: Words between two shared runs that may differ: a few edits.
+#: Words of a centre, and shortest window in centres.  Passages of LEAST_WORDS that are similar
+#: enough have 24 words in a row in common, and any 24 words have a centre.
+ANCHOR = 12
+WINDOW = 13
+LEAST_WORDS = 50
+#: Words between two equal runs that may differ.  Wider gaps leave a passage on one side or none at all.
 GAP = 10
-#: Words that the shared runs of a passage span.  Up to eleven words at either end of a
-#: passage lie outside all runs, so this stands for passages of 50 words.
-LEAST_SPAN = 36
+#: Common shingles that make LEAST_WORDS words 0.8 similar.
+LEAST_SHARED = -(-8 * (LEAST_WORDS - SHINGLE + 1) // 9)
 
 
 def compact_centres(hashes: np.ndarray, least: int) -> np.ndarray:
@@ -44,56 +47,145 @@ def compact_centres(hashes: np.ndarray, least: int) -> np.ndarray:
     return np.sort(chosen).astype(np.int64)
 
 
-def _runs(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """(first word, hash) of the runs of ANCHOR words that begin or end at a window's centre."""
-    centres = compact_centres(shingle_hashes(words, SHINGLE), WINDOW)
-    starts = np.unique(np.concatenate([centres, centres + SHINGLE - ANCHOR]))
-    starts = starts[(starts >= 0) & (starts + ANCHOR <= len(words))]
-    return starts, shingle_hashes(words, ANCHOR)[starts].view(np.int64)
+def _coded(column: pa.Array) -> Iterator[np.ndarray]:
+    """The word hashes of each text."""
+    for _, data, offsets in text_slices(column):
+        starts, ends, first = word_spans(data, offsets)
+        words = word_hashes(data, starts, ends)
+        yield from (words[a:b] for a, b in zip(first[:-1], first[1:]))
 
 
-def _write_runs(batches):
+def _write_centres(batches):
     for batch in batches:
         ids, places, keys = [np.zeros(0, np.int64)], [np.zeros(0, np.int32)], [np.zeros(0, np.int64)]
-        numbers = batch.column(0).to_pylist()
-        at = 0
-        for _, data, offsets in text_slices(batch.column(1)):
-            starts, ends, first = word_spans(data, offsets)
-            words = word_hashes(data, starts, ends)
-            for a, b in zip(first[:-1], first[1:]):
-                if b - a >= LEAST_SPAN:
-                    place, key = _runs(words[a:b])
-                    ids.append(np.full(len(place), numbers[at]))
-                    places.append(place.astype(np.int32))
-                    keys.append(key)
-                at += 1
+        for number, words in zip(batch.column(0).to_pylist(), _coded(batch.column(1))):
+            if len(words) >= ANCHOR + WINDOW - 1:
+                hashes = shingle_hashes(words, ANCHOR)
+                place = compact_centres(hashes, WINDOW)
+                ids.append(np.full(len(place), number))
+                places.append(place.astype(np.int32))
+                keys.append(hashes[place].view(np.int64))
         yield pa.RecordBatch.from_arrays(
             [pa.array(np.concatenate(keys)), pa.array(np.concatenate(ids)), pa.array(np.concatenate(places))],
             ["key", "id", "start"])
 
 
+def _write_words(batches):
+    for batch in batches:
+        words = [w.astype("<u4").tobytes() for w in _coded(batch.column(1))]
+        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(words, pa.binary())], ["id", "words"])
+
+
+def _equal(a: np.ndarray, b: np.ndarray) -> int:
+    """How many words from the start on are equal."""
+    at, step, most = 0, 64, min(len(a), len(b))
+    while at < most:
+        end = min(at + step, most)
+        differ = a[at:end] != b[at:end]
+        if differ.any():
+            return at + int(differ.argmax())
+        at, step = end, 2 * step
+    return most
+
+
+def _equal_runs(a: np.ndarray, b: np.ndarray) -> list[tuple[int, int, int]]:
+    """(place in a, place in b, words) of equal runs from the start of both on, each within GAP of the last."""
+    i = j = 0
+    out = []
+    while True:
+        if count := _equal(a[i:], b[j:]):
+            out.append((i, j, count))
+        i, j = i + count, j + count
+        reach = GAP + SHINGLE
+        near, other = a[i:i + reach].tobytes(), b[j:j + reach].tobytes()
+        size = 4 * SHINGLE
+        places: dict[bytes, int] = {}
+        for y in range(0, len(other) - size + 1, 4):
+            places.setdefault(other[y:y + size], y // 4)
+        steps = [(max(x // 4, y), x // 4, y) for x in range(0, len(near) - size + 1, 4)
+                 if (y := places.get(near[x:x + size])) is not None]
+        if not steps:
+            return out
+        _, x, y = min(steps)
+        i, j = i + x, j + y
+
+
+def similar_parts(a: np.ndarray, b: np.ndarray, anchors: list[tuple[int, int]]) -> list[tuple[int, int, int, int]]:
+    """(start, end) in a and in b of the passages around the anchors, places where both have equal words."""
+    found: list[tuple[int, int, int, int]] = []
+    seen: dict[int, list[tuple[int, int]]] = {}
+    for x, y in sorted(anchors):
+        if any(start <= x < end for start, end in seen.get(x - y, ())) or not np.array_equal(a[x:x + ANCHOR], b[y:y + ANCHOR]):
+            continue
+        runs = [(x - i - n, y - j - n, n) for i, j, n in reversed(_equal_runs(a[:x][::-1], b[:y][::-1]))]
+        after = [(x + i, y + j, n) for i, j, n in _equal_runs(a[x:], b[y:])]
+        if runs and runs[-1][0] + runs[-1][2] == x and runs[-1][1] + runs[-1][2] == y:
+            i, j, n = runs.pop()
+            after[0] = (i, j, n + after[0][2])
+        runs += after
+        for i, j, n in runs:
+            seen.setdefault(i - j, []).append((i, i + n))
+        # the longest stretches of runs with 9 * shared >= 4 * (shingles of a + shingles of b)
+        i, j, n = np.array(runs, np.int64).T
+        shared = np.concatenate([[0], np.cumsum(np.maximum(n - SHINGLE + 1, 0))])
+        opens = 9 * shared[:-1] - 4 * (i + j)
+        closes = 9 * shared[1:] - 4 * (i + j + 2 * n - 2 * (SHINGLE - 1))
+        best = np.maximum.accumulate(closes[::-1])[::-1]
+        last = np.searchsorted(-best, -opens, side="right") - 1
+        done = -1
+        for p, q in enumerate(last.tolist()):
+            if q > done and q >= p and shared[q + 1] - shared[p] >= LEAST_SHARED:
+                found.append((int(i[p]), int(i[q] + n[q]), int(j[p]), int(j[q] + n[q])))
+                done = q
+    return found
+
+
+def _compare(batches):
+    for batch in batches:
+        rows = []
+        for row in batch.to_pylist():
+            a, b = np.frombuffer(row["words"], "<u4"), np.frombuffer(row["other_words"], "<u4")
+            for start, end, other_start, other_end in similar_parts(a, b, [(p["start"], p["place"]) for p in row["anchors"]]):
+                rows += [(row["id"], start, end, row["id"]), (row["other"], other_start, other_end, row["id"])]
+        columns = zip(*rows) if rows else [[]] * 4
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int32(), pa.int32(), pa.int64()))],
+            ["id", "start", "end", "first_id"])
+
+
 def repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """Passages of about 50 words or more that other documents have too: (id, start, end, first_id).
+    """Passages of 50 words or more that other documents have too: (id, start, end, first_id).
 
-    Positions are words, end exclusive, of the runs that recur.  ``first_id`` is the
-    smallest id among the documents that share a run of the passage; in that document the
+    Two passages are the same if their runs of five words are at least 0.8 similar, so
+    one of 50 words may have a changed word, or a few at its ends.  Positions are words,
+    end exclusive, of what recurs; passages that overlap are listed as one.
+    ``first_id`` is the smallest id among the documents compared; in that document the
     passage is listed with its own id.  Words end at ASCII white space, and A-Z count as
     a-z.  Null and short texts and rows with a null id have no passages; rows that share
     an id count as one document.
 
-    A run's documents are reduced to their smallest and largest id before the runs are
-    joined, so a passage in a million documents costs one row for each of them.
+    Of the documents that have a centre, each is compared with those of the smallest and
+    the largest id, so a passage in a million documents costs two comparisons for each.
     """
     texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).cast("string").alias("text")
                         ).where("id is not null")
-    runs = stored(texts.mapInArrow(_write_runs, "key long, id long, start int"), "passage-runs")
-    shared = runs.groupBy("key").agg(F.min("id").alias("first_id"), F.max("id").alias("last")).where(
-        "first_id < last").drop("last")
-    order = Window.partitionBy("id").orderBy("start")
-    found = (runs.join(shared, "key").groupBy("id", "start").agg(F.min("first_id").alias("first_id"))
-             .withColumn("new", (F.col("start") > F.lag("start").over(order) + ANCHOR + GAP).cast("int"))
-             .withColumn("passage", F.sum(F.coalesce("new", F.lit(1))).over(order)))
-    return (found.groupBy("id", "passage").agg(
-        F.min("start").alias("start"), (F.max("start") + ANCHOR).alias("end"), F.min("first_id").alias("first_id"))
-        .where(f"end - start >= {LEAST_SPAN}")
-        .select(F.col("id").alias(id_column), "start", "end", "first_id"))
+    centres = stored(texts.mapInArrow(_write_centres, "key long, id long, start int"), "passage-centres")
+    place = F.struct("id", "start")
+    shared = centres.groupBy("key").agg(F.min(place).alias("low"), F.max(place).alias("high")).where("low.id < high.id")
+    both = F.array_sort(F.array(place, "other"))  # a pair is compared once, from its smaller id
+    pairs = stored(
+        centres.join(shared, "key").select("id", "start", F.explode(F.array("low", "high")).alias("other"))
+        .where("id <> other.id").select(both[0].alias("a"), both[1].alias("b"))
+        .groupBy(F.col("a.id").alias("id"), F.col("b.id").alias("other"))
+        .agg(F.collect_set(F.struct("a.start", F.col("b.start").alias("place"))).alias("anchors")), "passage-pairs")
+    ids = pairs.select("id").union(pairs.select("other")).distinct()
+    words = stored(restrict(texts, ids, "id").mapInArrow(_write_words, "id long, words binary"), "passage-words")
+    found = (pairs.join(words, "id").join(words.select(F.col("id").alias("other"), F.col("words").alias("other_words")), "other")
+             .mapInArrow(_compare, "id long, start int, end int, first_id long")
+             .groupBy("id", "start", "end").agg(F.min("first_id").alias("first_id")))
+    order = Window.partitionBy("id").orderBy("start", "end")
+    reached = F.max("end").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    return (found.withColumn("new", F.coalesce((F.col("start") >= reached).cast("int"), F.lit(1)))
+            .withColumn("passage", F.sum("new").over(order)).groupBy("id", "passage")
+            .agg(F.min("start").alias("start"), F.max("end").alias("end"), F.min("first_id").alias("first_id"))
+            .select(F.col("id").alias(id_column), "start", "end", "first_id"))
