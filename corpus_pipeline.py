@@ -23,9 +23,12 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near copies."""
+    """One document of each group of near copies, and one row of each text of a document."""
     copies = stored(near_duplicates(docs).where("not kept").select("doc_id"), "dropped-copies")
-    return restrict(docs, copies, "doc_id", "left_anti").select(*docs.columns)
+    kept = restrict(docs, copies, "doc_id", "left_anti").select(*docs.columns)
+    repeated = stored(docs.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id"), "repeated-ids")
+    once = restrict(kept, repeated, "doc_id", "left_anti")
+    return once.union(restrict(kept, repeated, "doc_id").dropDuplicates(["doc_id", "text"]))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

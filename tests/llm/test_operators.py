@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tripleflow.llm import decontaminate, secrets
 from tripleflow.llm.jobs import tokenizer_file
 from tripleflow.llm.language import identify_language, learn_dictionaries
@@ -71,6 +72,13 @@ def test_near_duplicates_are_the_brute_force_components(spark, odd, size):
     assert {r["doc_id"]: r["component_id"] for r in out} == want
 
 
+def test_a_document_delivered_twice_is_kept_once(spark):
+    rows = [(1, prose(1, 90)), (1, prose(1, 90)), (2, prose(2, 90)), (3, prose(1, 90)), (4, None), (4, None), (None, "x"), (None, "x")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = [r["doc_id"] for r in corpus_pipeline.keep_one_of_each(spark, docs, "").collect()]
+    assert Counter(kept) == {1: 1, 2: 1, 4: 1, None: 2}
+
+
 def test_packing_loses_no_token(odd):
     from tokenizers import Tokenizer
 
