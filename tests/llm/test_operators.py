@@ -184,6 +184,16 @@ def test_language_quality_and_toxicity_hold_on_unseen_rows(spark):
     assert sum((toxic[r[0]] >= 0.5) == r[4] for r in held) >= 95
 
 
+def test_short_texts_have_a_language(spark):
+    other = str.maketrans("kmrt", "zwgb")
+    known = [(i, prose(i, 120).translate(other if i % 2 else {}), "ab"[i % 2]) for i in range(100)]
+    short = [(1000 + i, prose(500 + i, 2 + i % 3).translate(other if i % 2 else {}), "ab"[i % 2]) for i in range(60)]
+    dictionaries = learn_dictionaries(spark.createDataFrame(known, "doc_id long, text string, lang string"))
+    out = identify_language(spark.createDataFrame(short, "doc_id long, text string, lang string"), dictionaries).collect()
+    assert all(r["lang_accepted"] for r in out)
+    assert sum(r["lang_pred"] == r["lang"] for r in out) >= 58
+
+
 def test_outliers_go_and_usual_texts_stay(spark, odd):
     rows = [(i, " ".join(w + ("&%" if i % 50 == 0 else "") for w in prose(i, 150).split()), "aa", "s") for i in range(400)]
     out = judge_quality(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")).collect()
