@@ -7,12 +7,14 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripleflow.llm.audit import audit_filters, mark_repeats, text_digest, text_failures
 from tripleflow.llm.decontaminate import find_passages
 from tripleflow.llm.language import identify_language, learn_dictionaries
 from tripleflow.llm.near_duplicates import near_duplicates
 from tripleflow.llm.outliers import judge_quality
 from tripleflow.llm.packing import pack_documents
 from tripleflow.llm.passages import repeated_passages
+from tripleflow.llm.pieces import decode_pieces, encode_pieces
 from tripleflow.llm.quality import score_quality
 from tripleflow.llm.secrets import RULES, scan_versions
 from tripleflow.llm.sharding import shuffle_into_shards
@@ -34,6 +36,11 @@ def tokenizer_file() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
+def piece_model_file() -> str:
+    """The SentencePiece model in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+
+
 def duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
     """Which documents are near copies of each other, by pairs of words?"""
     return near_duplicates(_table(spark, root, "documents"), shingle_words=2)
@@ -104,3 +111,25 @@ def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
     model = train_toxicity(docs, _table(spark, root, "labels").where(_fold(5) != 0))
     scores = score_toxicity(docs, model)
     return scores.select("doc_id", (_fold(5) == 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def document_pieces(spark: SparkSession, root: str) -> DataFrame:
+    """How many SentencePiece tokens has each document, and do they spell it again?"""
+    encoded = encode_pieces(_table(spark, root, "documents"), piece_model_file())
+    return decode_pieces(encoded, piece_model_file()).select("doc_id", (F.octet_length("token_bytes") / 4).cast("long").alias("n_tokens"),
+                          F.sha2("token_bytes", 256).alias("ids_sha256"),
+                          F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
+
+
+def filter_interactions(spark: SparkSession, root: str) -> DataFrame:
+    """What does each of five text filters remove, in every order, in each source?
+
+    The fifth filter, E, fails a text that a document of a smaller id has too.
+    """
+    failures = text_failures(F.col("text"))
+    rows = _table(spark, root, "documents").select(
+        "doc_id", "source", text_digest(F.col("text")).alias("digest"), *(failed.alias(name) for name, failed in failures.items()))
+    labels = _table(spark, root, "labels").groupBy("doc_id").agg(
+        F.max(F.col("quality") == 1).alias("good"), F.max(F.col("toxic") == 1).alias("toxic"))
+    rows = mark_repeats(rows, "doc_id", "digest", "E").join(labels, "doc_id", "left")
+    return audit_filters(rows, {name: F.col(name) for name in "ABCDE"}, F.col("source"), F.col("good"), F.col("toxic"))
