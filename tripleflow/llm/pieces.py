@@ -101,7 +101,7 @@ class PieceCoder:
             own = np.frombuffer(data, np.uint8, size)
             kept = np.flatnonzero((own != 0x20) | (np.append(0x20, own[:-1]) != 0x20))
             data, source = own[kept].tobytes(), source[np.append(kept, size)]
-            start = source[0] if size and own[0] == 0x20 else 0
+            start = len(text[:next((i for i, c in enumerate(text) if self.changes.get(c, c) != " "), 0)].encode())
         if self.prefix and (data if self.squeeze else text):
             data = data + b" " if self.at_end else b" " + data
             source = np.append(source, source[-1]) if self.at_end else np.append(np.int32(start), source)
