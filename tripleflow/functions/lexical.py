@@ -62,6 +62,35 @@ def double_value(lexical: Column, datatype: Column) -> Column:
     return F.when(ok, F.coalesce(special, lex.try_cast("double")))
 
 
+def number_key(lexical: Column, datatype: Column) -> Column:
+    """A struct that orders and equals as the number does, whatever its size or numeric type.
+
+    The value is written as 0.digits times a power of ten, without zeros at
+    either end of the digits, so 3, "03" and "3.0" have one key.  -INF and INF
+    come first and last.  NULL for NaN, ill-typed forms and other datatypes.
+    Powers of ten beyond 10**15 count as that one.
+    """
+    lex = _lex(lexical)
+    form = r"^[+-]?([0-9]*)\.?([0-9]*)(?:[eE]([+-]?[0-9]+))?\z"
+    whole, part, power = (F.regexp_extract(lex, form, i) for i in (1, 2, 3))
+    most = F.lit(10 ** 15)
+    power = F.when(power == "", F.lit(0)).otherwise(F.coalesce(
+        F.greatest(-most, F.least(most, power.try_cast("bigint"))), F.when(power.startswith("-"), -most).otherwise(most)))
+    digits = F.regexp_replace(F.concat(whole, part), "^0+", "")
+    power = power + F.char_length(digits) - F.char_length(part)
+    digits = F.regexp_replace(digits, "0+$", "")
+    negative = lex.startswith("-")
+    infinite = lex.endswith("INF")
+    sign = F.when(infinite, F.lit(2)).when(digits == "", F.lit(0)).otherwise(F.lit(1))
+    # Of two negative numbers the one with the larger digits comes first; a longer one does, too.
+    below = F.concat(F.translate(digits, "0123456789", "9876543210"), F.lit("~"))
+    plain = infinite | (digits == "")
+    key = F.struct(F.when(negative, -sign).otherwise(sign).alias("sign"),
+                   F.when(plain, F.lit(0)).when(negative, -power).otherwise(power).cast("bigint").alias("power"),
+                   F.when(plain, F.lit("")).when(negative, below).otherwise(digits).alias("digits"))
+    return F.when(is_numeric(lexical, datatype) & (lex != "NaN"), key)
+
+
 def boolean_value(lexical: Column, datatype: Column) -> Column:
     """The value of an xsd:boolean literal, NULL when ill-typed."""
     lex = _lex(lexical)
@@ -92,8 +121,8 @@ def _datetime_fields(lexical: Column):
 def datetime_local(lexical: Column) -> Column:
     """The date-time fields as written (no zone shift), as TIMESTAMP_NTZ; NULL when invalid."""
     lex, part = _datetime_fields(lexical)
-    seconds = F.concat(part[5], F.when(part[6] != "", part[6]).otherwise(F.lit(""))).try_cast(
-        DecimalType(16, 6))
+    # Microseconds are the finest that a timestamp holds; the rest is cut off, so no field changes.
+    seconds = F.concat(part[5], F.substring(part[6], 1, 7)).try_cast(DecimalType(16, 6))
     stamp = F.try_make_timestamp_ntz(part[0].try_cast("int"), part[1].try_cast("int"),
                                      part[2].try_cast("int"), part[3].try_cast("int"),
                                      part[4].try_cast("int"), seconds)
@@ -106,18 +135,32 @@ def datetime_zone(lexical: Column) -> Column:
     return part[7]
 
 
-def datetime_utc(lexical: Column, datatype: Column) -> Column:
-    """An xsd:dateTime shifted to UTC (no zone is read as UTC), as TIMESTAMP_NTZ."""
-    local = datetime_local(lexical)
+def zone_minutes(lexical: Column) -> Column:
+    """The written offset from UTC in minutes: 0 for Z, NULL when there is none."""
     zone = datetime_zone(lexical)
     sign = F.when(F.substring(zone, 1, 1) == "-", F.lit(-1)).otherwise(F.lit(1))
-    minutes = F.when(zone.rlike(r"^[+-]"),
-                     sign * (F.substring(zone, 2, 2).cast("int") * 60
-                             + F.substring(zone, 5, 2).cast("int"))).otherwise(F.lit(0))
-    shifted = F.timestamp_add("MINUTE", -minutes, local)
+    return F.when(zone == "Z", F.lit(0)).when(zone.rlike(r"^[+-]"), sign * (
+        F.substring(zone, 2, 2).cast("int") * 60 + F.substring(zone, 5, 2).cast("int")))
+
+
+def datetime_utc(lexical: Column, datatype: Column) -> Column:
+    """An xsd:dateTime shifted to UTC (no zone is read as UTC), as TIMESTAMP_NTZ."""
+    shifted = F.timestamp_add("MINUTE", -F.coalesce(zone_minutes(lexical), F.lit(0)), datetime_local(lexical))
     return F.when(datatype == XSD_DATETIME, shifted)
 
 
+def datetime_instant(lexical: Column, datatype: Column) -> Column:
+    """An xsd:dateTime as a TIMESTAMP, whatever the session's time zone; no zone is read as UTC."""
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", epoch, datetime_utc(lexical, datatype)))
+
+
+def datetime_fraction(lexical: Column) -> Column:
+    """The digits of a date-time's fraction of a second, without zeros at the end."""
+    _, part = _datetime_fields(lexical)
+    return F.regexp_replace(F.substring(part[6], 2, 1 << 30), "0+$", "")
+
+
 def is_valid_datetime(lexical: Column) -> Column:
     return datetime_local(lexical).isNotNull()
 

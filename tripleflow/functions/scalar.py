@@ -94,6 +94,13 @@ def fn_strdt(lexical: Column, datatype: str) -> Column:
                     F.lit(datatype).alias("datatype"), F.lit("").alias("lang"))
 
 
+def encode_for_uri(text: Column) -> Column:
+    """ENCODE_FOR_URI(): all but A-Z a-z 0-9 - _ . ~ as %XX of the UTF-8 bytes."""
+    # Form encoding differs in four characters only.
+    coded = F.replace(F.replace(F.url_encode(text), F.lit("+"), F.lit("%20")), F.lit("*"), F.lit("%2A"))
+    return F.replace(coded, F.lit("%7E"), F.lit("~"))
+
+
 def iri_namespace(iri: Column) -> Column:
     """The text up to and including the last '#' or '/'."""
     return F.regexp_extract(iri, r"^(.*[#/])", 1)

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from tripleflow.functions.lexical import CHECKED_DATATYPES, is_well_typed
-from tripleflow.session import work_dir
+from tripleflow.operators.rewrite import look_up
+from tripleflow.session import ensure_checkpoint_dir, work_dir
 from tripleflow.plans.federation import remote_graphs
 from tripleflow.sources import feeds, ntriples, results, tables, turtle, writers
 from tripleflow.terms import (RDF_TYPE, RDFS_LABEL, TRIPLE_COLUMNS, XSD_DECIMAL, load_graph,
@@ -129,11 +130,25 @@ def merge_into_graph_table(spark: SparkSession, root: str, out: str | None = Non
     return insert_new(union, f"{out}/graph")
 
 
+def store_by_predicate(graph: DataFrame, path: str, file_rows: int = 5_000_000) -> DataFrame:
+    """Store a graph partitioned by predicate and return it read back.
+
+    A predicate's triples go to as many tasks as it has multiples of
+    ``file_rows``, so a rare one gives one small file and a common one is not
+    written by a single task.
+    """
+    ensure_checkpoint_dir(graph.sparkSession)
+    graph = graph.checkpoint()
+    parts = graph.groupBy("p").agg(F.ceil(F.count(F.lit(1)) / file_rows).cast("int").alias("_parts")).checkpoint()
+    dealt = look_up(graph, "p", parts).withColumn("_part", F.pmod(F.hash("s", "o"), F.col("_parts")))
+    return store(dealt.repartition("p", "_part").select(*TRIPLE_COLUMNS), path, partition_by="p")
+
+
 def partition_graph_by_predicate(spark: SparkSession, root: str,
                                  out: str | None = None) -> DataFrame:
     """Store the deduplicated graph partitioned by predicate; report triples and subjects per p."""
     out = out or work_dir(spark, "by-predicate")
-    stored = store(load_graph(spark, root), f"{out}/graph", partition_by="p")
+    stored = store_by_predicate(load_graph(spark, root), f"{out}/graph")
     return stored.groupBy("p").agg(F.count(F.lit(1)).alias("triples"),
                                    F.count_distinct("s").alias("subjects"))
 
