@@ -54,7 +54,7 @@ def test_compatible_join_matches_brute_force(spark):
     left = terms(spark, left_rows, ["p", "org"])
     right = terms(spark, right_rows, ["org", "city"])
     got = sorted((r.p.value, r.org.value, r.city.value)
-                 for r in P.compatible_join(left, right, ["org"]).collect())
+                 for r in P.compatible_join(left, right).collect())
     want = sorted((p, o2, c) for (p, o1), (o2, c) in itertools.product(left_rows, right_rows)
                   if o1 is None or o1 == o2)
     assert got == want

@@ -1,6 +1,9 @@
 """Merging and renaming resources, and typed views of the graph, against plain Python."""
 
 import datetime
+import hashlib
+import itertools
+import math
 import re
 import urllib.parse
 from collections import Counter, defaultdict
@@ -13,7 +16,8 @@ from pyspark.sql import functions as F
 from tests.compare import assert_same
 from tripleflow.functions import lexical as lx
 from tripleflow.operators.rewrite import components, look_up, rename_iris
-from tripleflow.plans import ingest, resources, structure, typed_values
+from tripleflow.plans import federation, ingest, resources, structure, typed_values
+from tripleflow.sources import turtle
 from tripleflow.terms import (EX, OWL_SAMEAS, RDF_TYPE, RDFS_LABEL, XSD_DATETIME, XSD_DECIMAL, XSD_DOUBLE,
                               XSD_INTEGER, load_graph)
 
@@ -254,3 +258,69 @@ def test_times_at_the_limit_are_near(spark):
     right = spark.sql("SELECT 'k' AS k, timestamp_seconds(t) AS b FROM (SELECT explode(array(-100, -101, 100, 199, 200, 201)) AS t)")
     pairs = typed_values.around(left, right, "k", "a", "b", 100).select(F.unix_seconds("a"), F.unix_seconds("b"))
     assert triples(pairs) == Counter((a, b) for a in (0, 99, 100) for b in (-100, -101, 100, 199, 200, 201) if abs(a - b) <= 100)
+
+
+def test_order_graph(spark, root):
+    solutions = defaultdict(lambda: defaultdict(list))
+    for s, p, o, kind, datatype, lang in map(tuple, load_graph(spark, root).collect()):
+        solutions[s][p].append((o, kind, datatype, lang))
+    orders = defaultdict(list)
+    for u, own in solutions.items():
+        if (EX + "Purchase", "iri", "", "") in own[RDF_TYPE]:
+            for ref, cur, q, price in itertools.product(*(own[EX + n] for n in ("orderRef", "currency", "quantity", "unitPrice"))):
+                valid = (q[2] == XSD_INTEGER and re.fullmatch(r"[+-]?[0-9]+", q[0].strip(" "))
+                         and price[2] == XSD_DECIMAL and re.fullmatch(lx.DECIMAL_PATTERN[1:-2], price[0].strip(" ")))
+                orders[ref[0], cur[0]].append((u, int(q[0]) * Fraction(price[0]) if valid else None))
+    want = Counter()
+    for (ref, cur), lines in orders.items():
+        own = {(EX + "contains", u, "") for u, _ in lines} | {
+            (RDF_TYPE, EX + "Order", ""), (EX + "currency", cur, ""), (EX + "refDigest", hashlib.sha512(ref.encode()).hexdigest(), "")}
+        if all(line is not None for _, line in lines):
+            total = sum(line for _, line in lines)
+            mean = Fraction(math.floor(100 * total / len(lines) + Fraction(1, 2)), 100)
+            own |= {(EX + name, f"{Decimal(x.numerator) / x.denominator:f}", XSD_DECIMAL) for name, x in (("total", total), ("average", mean))}
+        want[frozenset(own)] += 1
+    got = defaultdict(set)
+    for s, p, o, kind, datatype, lang in map(tuple, typed_values.order_graph(spark, root).collect()):
+        assert s.startswith("_:") and lang == "" and kind == ("iri" if p in (RDF_TYPE, EX + "contains") else "literal")
+        got[s].add((p, o, datatype))
+    assert Counter(map(frozenset, got.values())) == want
+
+
+def test_saved_person_cities(spark, root):
+    graph = [tuple(r) for r in load_graph(spark, root).collect()]
+    solutions = defaultdict(dict)
+    for r in ingest.load_result_sets(spark, root).collect():
+        solutions[r.result_id, r.row_no][r["var"]] = (r.value, r.kind, r.datatype, r.lang)
+    city_of = defaultdict(set)
+    for s, p, o, *rest in graph:
+        if p == EX + "city":
+            city_of[s].add((o, *rest))
+    persons = {s: set() for s, p, o, kind, *_ in graph if p == RDF_TYPE and o == EX + "Person" and kind == "iri"}
+    for s, p, o, kind, *_ in graph:
+        if p == EX + "address" and s in persons and kind != "literal":
+            persons[s] |= city_of[o]
+    same = defaultdict(set)
+    for r in ingest.scoped_remote(spark, root).collect():
+        if r.p == OWL_SAMEAS and r.o_kind == "iri" and r.o in persons:
+            same[r.s].add(r.o)
+    names = {(True, True): "both", (True, False): "saved", (False, True): "graph", (False, False): "none"}
+    want = Counter()
+    for (result, row), found in solutions.items():
+        person, saved = found.get("person"), found.get("city")
+        if person and person[1] == "iri":
+            for x in same[person[0]] | ({person[0]} & set(persons)):
+                for known in persons[x] or {None}:
+                    if saved is None or known is None or saved == known:
+                        want[result, row, person[0], x, (saved or known or [None])[0], names[saved is not None, known is not None]] += 1
+    assert triples(federation.saved_person_cities(spark, root)) == want
+
+
+def test_feed_graph_as_turtle(spark, root, tmp_path):
+    blocks = ingest.export_feed_graph(spark, root, str(tmp_path))
+    feed = set(map(tuple, ingest.feed_ingest_batch(spark, root).collect()))
+    parsed = [t for r in blocks.collect() for t in turtle.parse_turtle(r.block)]
+    assert Counter(parsed) == Counter(feed) and blocks.count() == len({t[0] for t in feed})
+    files = [t for path in tmp_path.glob("text/part-*") for t in turtle.parse_turtle(path.read_text())]
+    assert set(files) == feed
+    assert spark.read.parquet(f"{tmp_path}/rejects").where("reason is null").count() == 0

@@ -5,6 +5,7 @@ import re
 import duckdb
 
 from tripleflow.functions.tokens import count_tokens_local, token_count
+from tripleflow.operators import search
 from tripleflow.plans import graph_queries, service_log
 from tripleflow.terms import load_graph, read_table
 
@@ -41,6 +42,25 @@ def test_token_budget_limits(spark, odd_root):
         assert got.over_limit == (None if limit <= 0 else n > limit)
 
 
+def is_pattern(term):
+    try:
+        return bool(re.compile(term))
+    except re.error:
+        return False
+
+
+def test_pattern_keys_are_in_every_match():
+    everything = "".join(map(chr, [*range(0xD800), *range(0xE000, 0x110000)]))
+    for char in re.findall(f"[{search.KEY_CHARACTERS}]", everything):
+        assert {search.fold(c) for c in re.findall(re.escape(char), everything, re.IGNORECASE)} == {char}
+    for pattern, text in [("colou?r", "COLOR"), ("ab+cde", "abbbCDE"), ("x[abc]+def", "xadef"), (r"a\.bcd", "A.BCD"), ("abc{0}def", "abdef"),
+                          ("abc*?def", "abdef"), ("^Stra.e 12$", "strasse 12x stra\u00dfe 12"), ("k\u0131\u017fk", "KISK")]:
+        key = search.pattern_key(pattern)
+        assert re.search(pattern, text, re.I) is None or key is None or key in search.fold(text)
+    assert search.pattern_key("colou?r") == "col" and search.pattern_key("abc{0}def") == "def"
+    assert all(search.pattern_key(p) is None for p in ("abc|def", "(abc)?", "ab.cd", "", "a*bc*"))
+
+
 def test_text_search_batch_matches_brute_force(spark, sf_small):
     got = {(r.term, r.s, r.label, r.error) for r in service_log.text_search_batch(spark, sf_small).collect()}
     terms = {r.arg for r in read_table(spark, sf_small, "tool_calls").collect()
@@ -52,7 +72,7 @@ def test_text_search_batch_matches_brute_force(spark, sf_small):
             labels.setdefault(s, set()).add(o)
     want = set()
     for term in terms:
-        if not service_log.valid_pattern(term):
+        if term is None or not is_pattern(term):
             want.add((term, None, None, "invalid pattern"))
             continue
         pat = re.compile(term, re.IGNORECASE)

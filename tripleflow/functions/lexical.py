@@ -31,7 +31,6 @@ DURATION_PATTERN = (r"^-?P(?=[0-9T])([0-9]+Y)?([0-9]+M)?([0-9]+D)?"
                     r"(T(?=[0-9])([0-9]+H)?([0-9]+M)?([0-9]+(\.[0-9]+)?S)?)?\z")
 
 INTEGER_TYPE = DecimalType(38, 0)
-DECIMAL_TYPE = DecimalType(38, 12)
 
 
 def _lex(lexical: Column) -> Column:
@@ -45,21 +44,14 @@ def integer_value(lexical: Column, datatype: Column) -> Column:
     return F.when(ok, lex.try_cast(INTEGER_TYPE))
 
 
-def decimal_value(lexical: Column, datatype: Column) -> Column:
-    """The value of an xsd:decimal literal as DECIMAL(38,12), NULL when ill-typed."""
-    lex = _lex(lexical)
-    ok = (datatype == XSD_DECIMAL) & lex.rlike(DECIMAL_PATTERN)
-    return F.when(ok, lex.try_cast(DECIMAL_TYPE))
+def integer_text(lexical: Column, datatype: Column) -> Column:
+    """The trimmed form of an xsd:integer literal of any size, NULL when ill-typed."""
+    return F.when((datatype == XSD_INTEGER) & _lex(lexical).rlike(INTEGER_PATTERN), _lex(lexical))
 
 
-def double_value(lexical: Column, datatype: Column) -> Column:
-    """The value of an xsd:double or xsd:float literal as DOUBLE, NULL when ill-typed."""
-    lex = _lex(lexical)
-    ok = datatype.isin(XSD_DOUBLE, XSD_FLOAT) & lex.rlike(DOUBLE_PATTERN)
-    special = (F.when(lex == "INF", F.lit(float("inf")))
-               .when(lex == "-INF", F.lit(float("-inf")))
-               .when(lex == "NaN", F.lit(float("nan"))))
-    return F.when(ok, F.coalesce(special, lex.try_cast("double")))
+def decimal_text(lexical: Column, datatype: Column) -> Column:
+    """The trimmed form of an xsd:decimal literal of any size, NULL when ill-typed."""
+    return F.when((datatype == XSD_DECIMAL) & _lex(lexical).rlike(DECIMAL_PATTERN), _lex(lexical))
 
 
 def number_key(lexical: Column, datatype: Column) -> Column:

@@ -11,7 +11,6 @@ import re
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType
 
 from tripleflow.terms import BNODE, IRI, LITERAL, RDF_LANGSTRING
 
@@ -116,9 +115,14 @@ def code_point_length(text: Column) -> Column:
     return F.length(text)
 
 
-def sparql_round(x: Column) -> Column:
-    """ROUND(): nearest integer, halves toward positive infinity (-2.5 gives -2)."""
-    return F.floor(x + F.lit(0.5).cast(DecimalType(2, 1)))
+def fn_bnode(key: Column) -> Column:
+    """BNODE(str): a blank node, the same one for the same text and apart from all others."""
+    return F.struct(F.concat(F.lit("_:k"), F.sha2(key, 256)).alias("value"), F.lit(BNODE).alias("kind"),
+                    F.lit("").alias("datatype"), F.lit("").alias("lang"))
+
+
+def fn_sha512(text: Column) -> Column:
+    return F.sha2(text, 512)
 
 
 def fn_sha256(text: Column) -> Column:

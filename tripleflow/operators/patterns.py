@@ -107,10 +107,29 @@ def join(a: DataFrame, b: DataFrame) -> DataFrame:
     """
     keys = shared(a, b)
     if not keys:
-        raise ValueError("patterns share no variable; use theta_join for a product")
+        raise ValueError("patterns share no variable; theta_join takes any condition")
     return a.join(b, on=keys, how="inner")
 
 
+def theta_join(a: DataFrame, b: DataFrame, condition: Column) -> DataFrame:
+    """Inner join on any condition over both sides, such as a range; shared variables need not be equal."""
+    return a.join(b, condition, "inner")
+
+
+def _unbound(df: DataFrame, keys: list[str]) -> list[str]:
+    """Which of ``keys`` may be unbound in ``df``; a pattern's own variables never are."""
+    return [k for k in keys if df.schema[k].nullable]
+
+
+def _by_bound(df: DataFrame, keys: list[str]):
+    """``df`` split by which of its variables are bound: (unbound ones, rows)."""
+    loose = _unbound(df, keys)
+    for mask in range(1 << len(loose)):
+        missing = [k for i, k in enumerate(loose) if not mask >> i & 1]
+        tests = [F.col(k).isNull() if k in missing else F.col(k).isNotNull() for k in loose]
+        yield missing, df.where(reduce(lambda x, y: x & y, tests, F.lit(True)))
+
+
 def match_all(graph: DataFrame, patterns) -> DataFrame:
     """Basic graph pattern: the triple patterns joined in the order given."""
     frames = [match(graph, *pattern) for pattern in patterns]
@@ -152,9 +171,17 @@ def minus(a: DataFrame, b: DataFrame) -> DataFrame:
     With no shared variable MINUS removes nothing (unlike NOT EXISTS).
     """
     keys = shared(a, b)
-    if not keys:
-        return a
-    return a.join(b.select(*keys).distinct(), on=keys, how="left_anti")
+    right = list(_by_bound(b.select(*keys), keys)) if keys else []
+    if all(not missing for missing, _ in right) and not _unbound(a, keys):
+        return a.join(b.select(*keys).distinct(), on=keys, how="left_anti") if keys else a
+    parts = []
+    for missing, left in _by_bound(a, keys):
+        for absent, rows in right:
+            both = [k for k in keys if k not in missing and k not in absent]
+            if both:
+                left = left.join(rows.select(*both).distinct(), on=both, how="left_anti")
+        parts.append(left.select(*a.columns))
+    return reduce(DataFrame.union, parts)
 
 
 def union(*frames: DataFrame) -> DataFrame:
@@ -162,31 +189,25 @@ def union(*frames: DataFrame) -> DataFrame:
     return reduce(lambda x, y: x.unionByName(y, allowMissingColumns=True), frames)
 
 
-def compatible_join(a: DataFrame, b: DataFrame, maybe_unbound: list[str]) -> DataFrame:
-    """Join where a shared variable unbound on the left matches any right value.
+def compatible_join(a: DataFrame, b: DataFrame) -> DataFrame:
+    """Join where a shared variable that is unbound on either side matches any value.
 
-    The left side is split by which of ``maybe_unbound`` are bound; each
-    part is an equi-join on the variables bound in it, and the joined row
-    takes the bound value.  A part with no bound shared variable pairs with
-    every right row: that product is the defined result.
+    Both sides are split by which shared variables they bind; each pair of parts
+    is an equi-join on the variables bound in both, and a joined row takes the
+    bound value.  Parts that bind none in common pair every row with every
+    other: that product is the defined result.
     """
     keys = shared(a, b)
-    loose = [k for k in keys if k in maybe_unbound]
-    strict = [k for k in keys if k not in maybe_unbound]
+    own = [c for c in b.columns if c not in keys]
     parts = []
-    for mask in range(1 << len(loose)):
-        bound = [k for i, k in enumerate(loose) if mask >> i & 1]
-        unbound = [k for k in loose if k not in bound]
-        cond = reduce(lambda x, y: x & y,
-                      [F.col(k).isNotNull() for k in bound] + [F.col(k).isNull() for k in unbound],
-                      F.lit(True))
-        part = a.filter(cond).drop(*unbound)
-        on = strict + bound
-        if on:
-            parts.append(part.join(b, on=on, how="inner"))
-        else:
-            parts.append(part.crossJoin(b))
-    return union(*parts).select(*a.columns, *[c for c in b.columns if c not in a.columns])
+    for missing, left in _by_bound(a, keys):
+        for absent, right in _by_bound(b, keys):
+            both = [k for k in keys if k not in missing and k not in absent]
+            right = right.drop(*(k for k in absent if k not in missing))
+            left_part = left.drop(*missing)
+            joined = left_part.join(right, on=both, how="inner") if both else left_part.crossJoin(right)
+            parts.append(joined.select(*a.columns, *own))
+    return union(*parts)
 
 
 def values(b: DataFrame, rows: list[tuple], columns: list[str]) -> DataFrame:
@@ -203,6 +224,9 @@ def values(b: DataFrame, rows: list[tuple], columns: list[str]) -> DataFrame:
         groups.setdefault(pattern, []).append(tuple(v for v in row if v is not None))
     parts = []
     for pattern, group_rows in groups.items():
+        if not any(pattern):  # such a row binds nothing, so every solution is compatible with it
+            parts += [b] * len(group_rows)
+            continue
         bound = [c for c, is_bound in zip(columns, pattern) if is_bound]
         inline = spark.createDataFrame(group_rows, ", ".join(f"`{c}` string" for c in bound))
         parts.append(b.join(F.broadcast(inline), on=bound, how="inner"))

@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from tripleflow.functions import lexical as lx
+from tripleflow.functions.exact import exact_ceil, exact_product, exact_round, exact_sum, number_parts, plain_text
 from tripleflow.functions.scalar import (fn_regex, fn_str, fn_strlang, fn_struuid,
-                                         fn_uuid_iri, sparql_round)
+                                         fn_uuid_iri)
 from tripleflow.operators import patterns as P
 from tripleflow.operators import paths
 from tripleflow.operators.ordering import top_k_per_group, with_position
@@ -182,7 +183,7 @@ def compatible_affiliations(spark: SparkSession, root: str) -> DataFrame:
                       P.match(g, p, EX + "worksFor", Var("org")))
     right = (P.match(g, Var("org"), EX + "locatedIn", Var("city"))
              .filter(F.col("org")["value"].startswith("http://kg.example.org/id/org/hub-")))
-    sol = P.compatible_join(left, right, maybe_unbound=["org"])
+    sol = P.compatible_join(left, right)
     return sol.select(_v("p").alias("person"), _v("org").alias("org"), _v("city").alias("city"))
 
 
@@ -271,12 +272,12 @@ WHERE t.p = 'http://www.w3.org/1999/02/22-rdf-syntax-ns#type'
 
 def _quantities(g: DataFrame) -> DataFrame:
     return P.join(purchases(g), P.match(g, u, EX + "quantity", Var("q"))).withColumn(
-        "qv", lx.integer_value(F.col("q")["value"], F.col("q")["datatype"]))
+        "qv", lx.number_key(lx.integer_text(F.col("q")["value"], F.col("q")["datatype"]), F.lit(lx.XSD_INTEGER)))
 
 
 def ask_bulk_order(spark: SparkSession, root: str) -> DataFrame:
     """Whether any purchase has an integer quantity of at least 100."""
-    sol = _quantities(load_graph(spark, root)).filter(F.col("qv") >= 100)
+    sol = _quantities(load_graph(spark, root)).filter(F.col("qv") >= lx.number_key(F.lit("100"), F.lit(lx.XSD_INTEGER)))
     return P.ask(sol)
 
 
@@ -301,8 +302,8 @@ WHERE {_INT_SQL.format(t='q')} >= 100
 
 def large_quantity_purchases(spark: SparkSession, root: str) -> DataFrame:
     """Purchases whose integer quantity exceeds five; ill-typed quantities drop the row."""
-    sol = _quantities(load_graph(spark, root)).filter(F.col("qv") > 5)
-    return sol.select(_v("u").alias("purchase"), F.col("qv").try_cast("bigint").alias("quantity_value"))
+    sol = _quantities(load_graph(spark, root)).filter(F.col("qv") > lx.number_key(F.lit("5"), F.lit(lx.XSD_INTEGER)))
+    return sol.select(_v("u").alias("purchase"), F.trim(_v("q")).try_cast("bigint").alias("quantity_value"))
 
 
 LARGE_QUANTITY_PURCHASES_SQL = graph_sql(f"""
@@ -334,12 +335,8 @@ JOIN g it ON it.s = purch.s AND it.p = 'http://kg.example.org/def/item'
 def _line_totals(g: DataFrame) -> DataFrame:
     sol = P.join(P.join(purchases(g), P.match(g, u, EX + "quantity", Var("q"))),
                  P.match(g, u, EX + "unitPrice", Var("up")))
-    qv = lx.integer_value(F.col("q")["value"], F.col("q")["datatype"])
-    pv = lx.decimal_value(F.col("up")["value"], F.col("up")["datatype"])
-    # Narrow operands keep every decimal of the product; only huge values need the wide types.
-    exact = F.coalesce(
-        F.try_multiply(qv.try_cast(DecimalType(16, 0)), pv.try_cast(DecimalType(21, 9))),
-        F.try_multiply(qv, pv))
+    exact = exact_product(lx.integer_text(F.col("q")["value"], F.col("q")["datatype"]),
+                          lx.decimal_text(F.col("up")["value"], F.col("up")["datatype"]))
     return sol.select(_v("u").alias("purchase"), _v("q").alias("quantity"),
                       _v("up").alias("unit_price"), exact.alias("exact"),
                       exact.try_cast(DecimalType(38, 2)).alias("total"))
@@ -365,12 +362,9 @@ PURCHASE_LINE_TOTALS_SQL = graph_sql(_TOTALS_SQL + "SELECT purchase, quantity, u
 def purchase_totals_rounded(spark: SparkSession, root: str) -> DataFrame:
     """Line totals with ROUND (halves up), CEIL, FLOOR and ABS."""
     t = _line_totals(load_graph(spark, root))
-    dec0 = DecimalType(38, 0)
-    return t.select("purchase", "quantity", "unit_price", "total",
-                    sparql_round(F.col("exact")).cast(dec0).alias("rounded"),
-                    F.ceil("exact").cast(dec0).alias("ceil"),
-                    F.floor("exact").cast(dec0).alias("floor"),
-                    F.abs("exact").cast(DecimalType(38, 2)).alias("abs"))
+    exact = number_parts(F.col("exact"))
+    return t.select("purchase", "quantity", "unit_price", "total", exact_round(exact).alias("rounded"),
+                    exact_ceil(exact).alias("ceil"), exact["whole"].alias("floor"), F.abs("total").alias("abs"))
 
 
 PURCHASE_TOTALS_ROUNDED_SQL = graph_sql(_TOTALS_SQL + """
@@ -389,12 +383,13 @@ def price_band_join(spark: SparkSession, root: str) -> DataFrame:
     sol = P.join(instances(g, EX + "Product", "x", iri_only=True),
                  P.match(g, x, EX + "price", Var("pr")))
     priced = sol.select(_v("x").alias("product"), _v("pr").alias("price"),
-                        lx.decimal_value(F.col("pr")["value"], F.col("pr")["datatype"]).alias("v"))
+                        lx.number_key(lx.decimal_text(F.col("pr")["value"], F.col("pr")["datatype"]), F.lit(lx.XSD_DECIMAL)).alias("v"))
     # The band table is three literal rows.
-    bands = spark.createDataFrame([("low", 0, 10), ("mid", 10, 100), ("high", 100, None)],
-                                  "band string, lo int, hi int")
-    cond = (priced["v"] >= bands["lo"]) & (bands["hi"].isNull() | (priced["v"] < bands["hi"]))
-    return priced.join(F.broadcast(bands), cond, "inner").select("product", "price", "band")
+    bands = spark.createDataFrame([("low", "0", "10"), ("mid", "10", "100"), ("high", "100", None)],
+                                  "band string, lo string, hi string")
+    lo, hi = (lx.number_key(bands[limit], F.lit(lx.XSD_DECIMAL)) for limit in ("lo", "hi"))
+    cond = (priced["v"] >= lo) & (bands["hi"].isNull() | (priced["v"] < hi))
+    return P.theta_join(priced, F.broadcast(bands), cond).select("product", "price", "band")
 
 
 PRICE_BAND_JOIN_SQL = graph_sql(f"""
@@ -577,17 +572,18 @@ def category_price_stats(spark: SparkSession, root: str) -> DataFrame:
     g = load_graph(spark, root)
     sol = P.match_all(g, [(x, RDF_TYPE, EX + "Product"), (x, EX + "category", Var("cat")),
                           (x, EX + "price", Var("pr"))])
-    v = lx.decimal_value(F.col("pr")["value"], F.col("pr")["datatype"])
+    v = lx.decimal_text(F.col("pr")["value"], F.col("pr")["datatype"])
     df = sol.select(_v("x").alias("x"), _v("cat").alias("category"), v.alias("v"))
     bad = F.sum(F.when(F.col("v").isNull(), 1).otherwise(0))
+    ranked = F.when(F.col("v").isNotNull(), F.struct(lx.number_key(F.col("v"), F.lit(lx.XSD_DECIMAL)), "v"))
     dec2 = DecimalType(38, 2)
     return df.groupBy("category").agg(
         F.count_distinct("x").alias("products"),
         bad.alias("bad_prices"),
-        F.when(bad == 0, F.try_sum("v")).cast(dec2).alias("sum_price"),
+        F.when(bad == 0, plain_text(exact_sum(F.col("v")))).try_cast(dec2).alias("sum_price"),
         F.when(bad == 0, F.avg(F.col("v").cast("double"))).alias("avg_price"),
-        F.min("v").cast(dec2).alias("min_price"),
-        F.max("v").cast(dec2).alias("max_price"))
+        F.min(ranked)["v"].try_cast(dec2).alias("min_price"),
+        F.max(ranked)["v"].try_cast(dec2).alias("max_price"))
 
 
 CATEGORY_PRICE_STATS_SQL = graph_sql(f"""
@@ -670,7 +666,7 @@ def order_persons_by_age(spark: SparkSession, root: str) -> DataFrame:
     g = load_graph(spark, root)
     sol = P.optional(instances(g, EX + "Person", "p"), P.match(g, p, EX + "age", Var("a")))
     a = F.col("a")
-    iv = lx.integer_value(a["value"], a["datatype"])
+    iv = lx.number_key(lx.integer_text(a["value"], a["datatype"]), F.lit(lx.XSD_INTEGER))
     group = (F.when(a.isNull(), 0).when(a["kind"] == "bnode", 1).when(a["kind"] == IRI, 2)
              .when(iv.isNotNull(), 3).otherwise(4))
     df = sol.select(_v("p").alias("person"), a["value"].alias("age"),
@@ -804,7 +800,8 @@ def category_ancestors(spark: SparkSession, root: str) -> DataFrame:
     categories = g.filter((F.col("p") == RDF_TYPE) & (F.col("o") == SKOS_CONCEPT)
                           & (F.col("o_kind") == IRI)).select(
         F.col("s").alias("category")).filter(~F.col("category").startswith("_:")).distinct()
-    placed = P.join(instances(g, EX + "Product", "x"), P.match(g, x, EX + "category", Var("k")))
+    placed = P.join(instances(g, EX + "Product", "x"), P.match(g, x, EX + "category", Var("k"))).where(
+        F.col("k")["kind"] == IRI)
     placed = placed.select(_v("x").alias("x"), _v("k").alias("k")).distinct()
     up = paths.closure(paths.edges(g, SKOS_BROADER))
     direct = placed.select("x", F.col("k").alias("category"))
@@ -826,7 +823,7 @@ cats AS (SELECT DISTINCT s AS category FROM g
          WHERE p = 'http://www.w3.org/1999/02/22-rdf-syntax-ns#type'
            AND o = 'http://www.w3.org/2004/02/skos/core#Concept' AND NOT starts_with(s, '_:')),
 placed AS (SELECT DISTINCT t.s AS x, k.o AS k FROM g t
-           JOIN g k ON k.s = t.s AND k.p = 'http://kg.example.org/def/category'
+           JOIN g k ON k.s = t.s AND k.p = 'http://kg.example.org/def/category' AND k.o_kind = 'iri'
            WHERE t.p = 'http://www.w3.org/1999/02/22-rdf-syntax-ns#type'
              AND t.o = 'http://kg.example.org/def/Product' AND t.o_kind = 'iri'),
 hits AS (SELECT x, k AS category FROM placed

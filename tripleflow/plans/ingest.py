@@ -86,10 +86,7 @@ def export_graph_turtle(spark: SparkSession, root: str, out: str | None = None)
     out = out or work_dir(spark, "turtle-export")
     graph = load_graph(spark, root)
     blocks = store(writers.turtle_blocks(graph), f"{out}/blocks")
-    header = writers.turtle_header()
-    text = blocks.select("block").mapInPandas(
-        lambda it: writers._with_header(it, header), writers._TEXT_SCHEMA)
-    text.write.mode("overwrite").text(f"{out}/text")
+    writers.write_blocks(blocks, f"{out}/text")
     return blocks
 
 
@@ -216,28 +213,38 @@ SELECT DISTINCT * FROM (
 
 # -- feeds ----------------------------------------------------------------------------
 
-def feed_entries(spark: SparkSession, root: str) -> DataFrame:
-    """The first five entries of each readable feed snapshot, in document order."""
-    entries, _ = feeds.feed_entries(read_table(spark, root, "feed_snapshots"))
+def stored_entries(spark: SparkSession, root: str, out: str) -> DataFrame:
+    """The entries of all fetched feeds; stores them and the snapshots that cannot be read, with a reason."""
+    parsed = store(feeds.parse_snapshots(read_table(spark, root, "feed_snapshots")), f"{out}/parsed")
+    entries, rejects = feeds.split_outcomes(parsed)
+    store(rejects, f"{out}/rejects")
     return entries
 
 
-def feed_rejects(spark: SparkSession, root: str) -> DataFrame:
-    _, rejects = feeds.feed_entries(read_table(spark, root, "feed_snapshots"))
-    return rejects
+def feed_entries(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """The first five entries of each readable feed snapshot, in document order; stores the rejects."""
+    return stored_entries(spark, root, out or work_dir(spark, "feed-entries"))
 
 
 def feed_ingest_batch(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Feed entries as link-title triples: stored as the feed graph and merged into the graph."""
     out = out or work_dir(spark, "feeds")
-    entries, rejects = feeds.feed_entries(read_table(spark, root, "feed_snapshots"))
-    store(rejects, f"{out}/rejects")
+    entries = stored_entries(spark, root, out)
     feed_graph = insert_new(feeds.entry_triples(entries), f"{out}/feed_graph")
     insert_new(load_graph(spark, root), f"{out}/graph")
     insert_new(feed_graph, f"{out}/graph")
     return feed_graph
 
 
+def export_feed_graph(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Write the links and titles of all fetched feeds as Turtle files, one statement per link."""
+    out = out or work_dir(spark, "feed-export")
+    links = feeds.entry_triples(stored_entries(spark, root, out))
+    blocks = store(writers.turtle_blocks(links, subject=writers.turtle_reference), f"{out}/blocks")
+    writers.write_blocks(blocks, f"{out}/text")
+    return blocks
+
+
 def feed_title_changes(spark: SparkSession, root: str) -> DataFrame:
     """Links whose title changed across snapshots, with the first sighting and latest title."""
     snaps = read_table(spark, root, "feed_snapshots")

@@ -7,25 +7,20 @@ is answered in one distributed job instead of one query per call.
 
 from __future__ import annotations
 
-import re
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
-from tripleflow.functions.scalar import regex_flags
 from tripleflow.functions.tokens import token_count
 from tripleflow.operators import paths
 from tripleflow.operators.ordering import top_k_per_group
 from tripleflow.operators.profile import labels, search_text
-from tripleflow.session import python_parallelism, spread
+from tripleflow.operators.search import find_matches, read_patterns
+from tripleflow.session import spread
 from tripleflow.sources.writers import dot_digraph, dot_edge
 from tripleflow.terms import TRIPLE_COLUMNS, load_graph, read_table
 
 DEFAULT_TOKEN_LIMIT = 10000
 DOT_EDGE_LIMIT = 50
-MAX_TERMS_PER_PASS = 5000
 
 
 def calls(spark: SparkSession, root: str, *tools: str) -> DataFrame:
@@ -119,78 +114,19 @@ def dot_neighbourhoods(spark: SparkSession, root: str, limit: int = DOT_EDGE_LIM
                          dot_digraph(lines).alias("dot"))
 
 
-_SEARCH_SCHEMA = StructType([StructField("term", StringType()), StructField("text", StringType())])
-
-
-def _search_batches(batches, terms):
-    compiled = [(t, re.compile(t, re.IGNORECASE)) for t in terms]
-    seen = set()
-    for pdf in batches:
-        hits_term, hits_text = [], []
-        for text in pdf["text"]:
-            # Equal texts share a partition, so one set per partition deduplicates them.
-            if text in seen:
-                continue
-            seen.add(text)
-            for term, pattern in compiled:
-                if pattern.search(text):
-                    hits_term.append(term)
-                    hits_text.append(text)
-        yield pd.DataFrame({"term": hits_term, "text": hits_text})
-
-
-def search_terms(texts: DataFrame, terms: list[str]) -> DataFrame:
-    """(term, text) for every distinct text matching a term.
-
-    Regexes are compiled once per task; the term list travels with the task
-    and must be bounded.  Texts are hash-partitioned by value and each text
-    is matched once, since many objects share a value.
-    """
-    spark = texts.sparkSession
-    by_text = texts.select("text").repartition(python_parallelism(spark), "text")
-    return by_text.mapInPandas(lambda it: _search_batches(it, terms), _SEARCH_SCHEMA)
-
-
-def valid_pattern(term) -> bool:
-    if term is None:
-        return False
-    try:
-        re.compile(term)
-        return True
-    except re.error:
-        return False
-
-
 def text_search_batch(spark: SparkSession, root: str) -> DataFrame:
-    """Every logged full-text search term run against the graph, with matching subjects' labels.
-
-    Distinct terms are few next to the graph; they are processed in passes of
-    at most MAX_TERMS_PER_PASS, each shipped to the tasks that scan the objects.
-    """
+    """Every logged full-text search term run against the graph, with matching subjects' labels."""
     graph = load_graph(spark, root)
-    term_rows = (calls(spark, root, "full_text_search").select(F.col("arg").alias("term"))
-                 .distinct().orderBy("term").collect())
-    terms = [r.term for r in term_rows]
-    good = [t for t in terms if valid_pattern(t)]
-    bad = [t for t in terms if not valid_pattern(t)]
+    terms = calls(spark, root, "full_text_search").select(F.col("arg").alias("term")).distinct()
+    patterns = read_patterns(terms).checkpoint()
     texts = search_text(graph).distinct()
-    hits = None
-    for start in range(0, len(good), MAX_TERMS_PER_PASS):
-        part = search_terms(texts, good[start:start + MAX_TERMS_PER_PASS])
-        hits = part if hits is None else hits.unionByName(part)
-    if hits is not None:
-        # Neither side has a size bound (an empty pattern matches every text), so
-        # the join is shuffled rather than broadcast from a compressed-size estimate.
-        hits = hits.join(texts.hint("merge"), "text").select("term", "s")
-    schema = "term string, s string, label string, error string"
-    if hits is None:
-        found = spark.createDataFrame([], schema)
-    else:
-        lab = labels(graph).select("s", "label")
-        found = (hits.distinct().join(lab, "s", "left")
-                 .select("term", "s", "label", F.lit(None).cast("string").alias("error")).distinct())
-    errors = spark.createDataFrame([(t, None, None, "invalid pattern") for t in bad], schema)
-    return found.unionByName(errors)
+    # No side has a size bound (an empty pattern matches every text), so the join
+    # is shuffled rather than broadcast from a compressed-size estimate.
+    hits = find_matches(texts.select("text"), patterns).join(texts.hint("merge"), "text").select("term", "s").distinct()
+    found = hits.join(labels(graph).select("s", "label"), "s", "left").select("term", "s", "label", F.lit(None).cast("string").alias("error"))
+    nothing = F.lit(None).cast("string")
+    errors = patterns.where("not valid").select("term", nothing.alias("s"), nothing.alias("label"), F.lit("invalid pattern").alias("error"))
+    return found.distinct().unionByName(errors)
 
 
 def describe(graph: DataFrame, nodes: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ import re
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(master: str = "local[*]", app: str = "tripleflow",
@@ -64,16 +64,22 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return f"{root}/tripleflow/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def python_parallelism(spark: SparkSession) -> int:
-    """Partitions for a CPU-heavy Python stage: two per core of the cluster.
+#: Input that one task of a CPU-heavy Python stage should take, as stored.
+PYTHON_TASK_BYTES = 16 << 20
 
-    Adaptive execution sizes partitions by bytes, which for small but
-    CPU-heavy inputs (documents to parse, texts to match) would leave most
-    cores idle; these stages repartition to an explicit count instead.
+
+def python_parallelism(df: DataFrame) -> int:
+    """Partitions for a CPU-heavy Python stage over ``df``.
+
+    Adaptive execution sizes partitions by bytes, which for small but CPU-heavy
+    inputs (documents to parse, texts to match) would leave most cores idle, so
+    there are at least two per core.  Larger inputs get more, by Spark's own
+    estimate of their size, so that a task's share does not grow with the table.
     """
-    return max(1, spark.sparkContext.defaultParallelism * 2)
+    size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return max(2 * df.sparkSession.sparkContext.defaultParallelism, min(size // PYTHON_TASK_BYTES, 1_000_000))
 
 
-def spread(df):
+def spread(df: DataFrame) -> DataFrame:
     """Round-robin ``df`` over ``python_parallelism`` partitions."""
-    return df.repartition(python_parallelism(df.sparkSession))
+    return df.repartition(python_parallelism(df))

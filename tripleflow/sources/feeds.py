@@ -108,7 +108,11 @@ def parse_snapshots(snapshots: DataFrame, max_entries: int = MAX_ENTRIES) -> Dat
 
 def feed_entries(snapshots: DataFrame, max_entries: int = MAX_ENTRIES):
     """(entries, rejects): the first entries of each readable snapshot, and the others."""
-    parsed = parse_snapshots(snapshots, max_entries)
+    return split_outcomes(parse_snapshots(snapshots, max_entries))
+
+
+def split_outcomes(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(entries, rejects) of what ``parse_snapshots`` returns."""
     entries = parsed.filter(F.col("reason").isNull()).drop("reason")
     rejects = parsed.filter(F.col("reason").isNotNull()).select("snap_id", "url", "reason")
     return entries, rejects

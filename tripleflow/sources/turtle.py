@@ -2,7 +2,7 @@
 
 Turtle carries state across a document (prefixes, base, multi-line strings),
 so a document is the unit of work: ``mapInPandas`` decodes each body with the
-small recursive-descent reader below and Spark spreads documents over tasks.
+small reader below and Spark spreads documents over tasks.
 Very large single files should be sharded or supplied as N-Triples, which
 splits by line.  A document the grammar rejects yields no triples at all and
 one reject row with the error.  Blank nodes get labels unique to the
@@ -12,7 +12,6 @@ document id and stable across reruns.
 from __future__ import annotations
 
 import re
-from urllib.parse import urljoin
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -67,6 +66,42 @@ def _uchar(text: str) -> str:
     return UCHAR.sub(_character, text)
 
 
+#: Scheme, authority, path, query and fragment of an IRI reference.
+PARTS = re.compile(r"(?s)(?:([^:/?#]+):)?(?://([^/?#]*))?([^?#]*)(?:\?([^#]*))?(?:#(.*))?")
+
+
+def _without_dots(path: str) -> str:
+    """A path with its ``.`` and ``..`` segments applied."""
+    kept: list[str] = []
+    segments = path.split("/")
+    for segment in segments:
+        if segment == "..":
+            if len(kept) > 1 or kept and kept[0]:
+                kept.pop()
+        elif segment != ".":
+            kept.append(segment)
+    if segments[-1] in (".", ".."):
+        kept.append("")
+    return "/".join(kept)
+
+
+def resolve_iri(base: str, reference: str) -> str:
+    """A relative reference resolved against ``base`` as RFC 3986 lays down, for any scheme."""
+    scheme, authority, path, query, _ = PARTS.fullmatch(base).groups()
+    _, own_authority, own_path, own_query, fragment = PARTS.fullmatch(reference).groups()
+    if own_authority is not None:
+        authority, path, query = own_authority, _without_dots(own_path), own_query
+    elif own_path:
+        if not own_path.startswith("/"):
+            folder = path[:path.rfind("/") + 1] or ("/" if authority is not None else "")
+            own_path = folder + own_path
+        path, query = _without_dots(own_path), own_query
+    elif own_query is not None:
+        query = own_query
+    return "".join((f"{scheme}:" if scheme is not None else "", f"//{authority}" if authority is not None else "", path,
+                    f"?{query}" if query is not None else "", f"#{fragment}" if fragment is not None else ""))
+
+
 class TurtleReader:
     """Decode one Turtle document into triples in the flat triples layout."""
 
@@ -108,7 +143,7 @@ class TurtleReader:
     def resolve(self, iri: str) -> str:
         if SCHEME.match(iri) or not self.base:
             return iri
-        return urljoin(self.base, iri)
+        return resolve_iri(self.base, iri)
 
     def iri(self) -> str:
         self.skip()
@@ -183,11 +218,9 @@ class TurtleReader:
 
     def subject(self):
         self.skip()
-        ch = self.peek()
-        if ch == "[":
-            return self.blank_property_list()
-        if ch == "(":
-            return self.collection()
+        if self.peek() == "(":
+            self.pos += 1
+            return self.read_nested([[None, []]])
         if self.text.startswith("_:", self.pos):
             return self.blank_label()
         return self.iri()
@@ -199,17 +232,12 @@ class TurtleReader:
         self.pos = m.end()
         return self.labelled_blank(m.group(1))
 
-    def obj(self):
-        """An object as (value, kind, datatype, lang)."""
-        self.skip()
-        ch = self.peek()
-        if ch in "\"'":
+    def plain_object(self):
+        """An object that holds no other, as (value, kind, datatype, lang)."""
+        if self.pos >= len(self.text):
+            self.error("expected an object")
+        if self.peek() in "\"'":
             return self.literal()
-        if ch == "[":
-            return (self.blank_property_list(), "bnode", "", "")
-        if ch == "(":
-            node = self.collection()
-            return (node, "iri" if node == RDF_NIL else "bnode", "", "")
         if self.text.startswith("_:", self.pos):
             return (self.blank_label(), "bnode", "", "")
         for pattern, datatype in ((DOUBLE, XSD_DOUBLE), (DECIMAL, XSD_DECIMAL), (INTEGER, XSD_INTEGER)):
@@ -226,7 +254,8 @@ class TurtleReader:
     def emit(self, s: str, p: str, o: tuple):
         self.triples.append((s, p) + o)
 
-    def blank_property_list(self) -> str:
+    def blank_subject(self) -> str:
+        """A ``[ ]`` in the place of a subject."""
         self.expect("[")
         node = self.new_blank()
         self.skip()
@@ -235,25 +264,15 @@ class TurtleReader:
         self.expect("]")
         return node
 
-    def collection(self) -> str:
-        self.expect("(")
-        items = []
-        while True:
-            self.skip()
-            if self.peek() == ")":
-                self.pos += 1
-                break
-            if self.pos >= len(self.text):
-                self.error("unterminated collection")
-            items.append(self.obj())
-        if not items:
-            return RDF_NIL
-        nodes = [self.new_blank() for _ in items]
-        for k, (node, item) in enumerate(zip(nodes, items)):
+    def collection(self, items: list[tuple]) -> tuple:
+        """The triples of an RDF collection; returns it as an object."""
+        rest = (RDF_NIL, "iri", "", "")
+        for item in reversed(items):
+            node = self.new_blank()
             self.emit(node, RDF_FIRST, item)
-            rest = (nodes[k + 1], "bnode", "", "") if k + 1 < len(nodes) else (RDF_NIL, "iri", "", "")
             self.emit(node, RDF_REST, rest)
-        return nodes[0]
+            rest = (node, "bnode", "", "")
+        return rest
 
     def verb(self) -> str:
         self.skip()
@@ -262,23 +281,66 @@ class TurtleReader:
             return RDF + "type"
         return self.iri()
 
+    def next_predicate(self, predicate: str) -> str | None:
+        """What the next object belongs to after one of ``predicate``; None at the end of the list."""
+        self.skip()
+        if self.peek() == ",":
+            self.pos += 1
+            return predicate
+        if self.peek() != ";":
+            return None
+        while self.peek() == ";":
+            self.pos += 1
+            self.skip()
+        return None if self.peek() in (".", "]", "") else self.verb()
+
     def predicate_object_list(self, subject: str):
+        self.read_nested([[subject, self.verb()]])
+
+    def read_nested(self, levels: list[list]) -> str:
+        """Read objects until the first of ``levels`` ends; returns its node.
+
+        A level is a node with the predicate being read, or None with the items
+        of a collection.  Whatever opens inside becomes a level of its own, so
+        nesting may be of any depth.
+        """
         while True:
-            predicate = self.verb()
-            while True:
-                self.emit(subject, predicate, self.obj())
-                self.skip()
-                if self.peek() != ",":
-                    break
-                self.pos += 1
             self.skip()
-            if self.peek() != ";":
-                return
-            while self.peek() == ";":
+            node, state = levels[-1]
+            mark = self.peek()
+            if mark == ")" and node is None:
+                self.pos += 1
+                levels.pop()
+                value = self.collection(state)
+                if not levels:
+                    return value[0]
+            elif mark == "(":
                 self.pos += 1
+                levels.append([None, []])
+                continue
+            elif mark == "[":
+                self.pos += 1
+                value = (self.new_blank(), "bnode", "", "")
                 self.skip()
-            if self.peek() in (".", "]", ""):
-                return
+                if self.peek() != "]":
+                    levels.append([value[0], self.verb()])
+                    continue
+                self.pos += 1
+            else:
+                value = self.plain_object()
+            while levels[-1][0] is not None:
+                node, state = levels[-1]
+                self.emit(node, state, value)
+                levels[-1][1] = self.next_predicate(state)
+                if levels[-1][1] is not None:
+                    break
+                levels.pop()
+                if not levels:
+                    return node
+                self.expect("]")
+                value = (node, "bnode", "", "")
+            else:
+                levels[-1][1].append(value)
 
     # -- statements -----------------------------------------------------------------
     def directive(self) -> bool:
@@ -325,7 +387,7 @@ class TurtleReader:
             if self.directive():
                 continue
             if self.peek() == "[":
-                node = self.blank_property_list()
+                node = self.blank_subject()
                 self.skip()
                 if self.peek() != ".":
                     self.predicate_object_list(node)

@@ -8,6 +8,7 @@ prefix header.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
 import pandas as pd
@@ -18,13 +19,11 @@ from pyspark.sql.types import StringType, StructField, StructType
 from tripleflow.terms import PREFIXES, RDF_LANGSTRING
 
 # Characters that may not appear raw inside <...>, with their \u escapes.
-_IRI_ESCAPES = [("\\", "\\u005C"), (" ", "\\u0020"), ("<", "\\u003C"), (">", "\\u003E"),
-                ('"', "\\u0022"), ("{", "\\u007B"), ("}", "\\u007D"), ("|", "\\u007C"),
-                ("^", "\\u005E"), ("`", "\\u0060"), ("\t", "\\u0009"), ("\n", "\\u000A"),
-                ("\r", "\\u000D")]
+_IRI_ESCAPES = [(c, f"\\u{ord(c):04X}") for c in ("\\", *map(chr, range(0x21)), *'<>"{}|^`')]
+_NOT_IN_IRI = r'[\x00-\x20<>"{}|^`\\]'
 # Escapes inside a quoted literal; the backslash goes first.
 _LITERAL_ESCAPES = [("\\", "\\\\"), ('"', '\\"'), ("\n", "\\n"), ("\r", "\\r"), ("\t", "\\t")]
-_SAFE_LOCAL = r"^[A-Za-z_][A-Za-z0-9_\-]*$"
+_SAFE_LOCAL = r"^[A-Za-z_][A-Za-z0-9_\-]*\z"
 
 
 def turtle_header() -> str:
@@ -36,9 +35,15 @@ def _replace_all(col: Column, pairs) -> Column:
     return reduce(lambda c, kv: F.replace(c, F.lit(kv[0]), F.lit(kv[1])), pairs, col)
 
 
+def turtle_reference(col: Column) -> Column:
+    """An IRI in angle brackets, with escapes for characters that may not stand there."""
+    escaped = F.when(col.rlike(_NOT_IN_IRI), _replace_all(col, _IRI_ESCAPES)).otherwise(col)
+    return F.concat(F.lit("<"), escaped, F.lit(">"))
+
+
 def turtle_iri(col: Column) -> Column:
     """An IRI as a prefixed name when its local part is plain, else as <...>."""
-    out = F.concat(F.lit("<"), _replace_all(col, _IRI_ESCAPES), F.lit(">"))
+    out = turtle_reference(col)
     for prefix, ns in PREFIXES.items():
         local = F.substring(col, len(ns) + 1, 1 << 30)
         out = F.when(col.startswith(ns) & local.rlike(_SAFE_LOCAL),
@@ -60,7 +65,7 @@ def turtle_object(o: Column, kind: Column, datatype: Column, lang: Column) -> Co
     return F.when(kind == "literal", literal).when(kind == "bnode", o).otherwise(turtle_iri(o))
 
 
-def turtle_blocks(graph: DataFrame) -> DataFrame:
+def turtle_blocks(graph: DataFrame, subject: Callable[[Column], Column] = turtle_node) -> DataFrame:
     """(s, block): one Turtle statement per subject listing each of its pairs once.
 
     Objects are grouped per (subject, predicate), then predicates per subject,
@@ -74,7 +79,7 @@ def turtle_blocks(graph: DataFrame) -> DataFrame:
     per_pred = per_pred.select("s", F.concat(turtle_iri(F.col("p")), F.lit(" "),
                                              F.col("objs")).alias("pair"))
     return per_pred.groupBy("s").agg(
-        F.concat(turtle_node(F.col("s")), F.lit(" "),
+        F.concat(subject(F.col("s")), F.lit(" "),
                  F.array_join(F.array_sort(F.collect_list("pair")), " ;\n    "),
                  F.lit(" .")).alias("block"))
 
@@ -88,12 +93,11 @@ def _with_header(batches, header):
         yield pd.DataFrame({"value": pdf["block"]})
 
 
-def write_turtle(graph: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    """Write the graph as Turtle text files, each beginning with the prefix header."""
+def write_blocks(blocks: DataFrame, path: str) -> None:
+    """Write the ``block`` column as Turtle files, each beginning with the prefix header."""
     header = turtle_header()
-    blocks = turtle_blocks(graph).select("block")
-    text = blocks.mapInPandas(lambda it: _with_header(it, header), _TEXT_SCHEMA)
-    text.write.mode(mode).text(path)
+    text = blocks.select("block").mapInPandas(lambda it: _with_header(it, header), _TEXT_SCHEMA)
+    text.write.mode("overwrite").text(path)
 
 
 def dot_escape(col: Column) -> Column:
