@@ -20,10 +20,6 @@ def fn_str(term: Column) -> Column:
     return F.when(term["kind"] != BNODE, term["value"])
 
 
-def is_iri(term: Column) -> Column:
-    return term["kind"] == IRI
-
-
 def is_blank(term: Column) -> Column:
     return term["kind"] == BNODE
 
@@ -68,17 +64,16 @@ def regex_flags(flags: str = "") -> str:
 _END = re.compile(r"(\\.|\[(?:\\.|[^\]\\])*\])|\$", re.DOTALL)
 
 
-def fn_regex(text: Column, pattern: str, flags: str = "") -> Column:
-    """REGEX(text, pattern, flags): unanchored match with SPARQL flags."""
+def java_pattern(pattern: str, flags: str = "") -> str:
+    """A SPARQL pattern for Java's regular expressions; ``$`` is the end of the text, or of a line with 'm'."""
     if "m" not in flags:
         pattern = _END.sub(lambda m: m.group(1) or r"\z", pattern)
-    return text.rlike(regex_flags(flags) + pattern)
+    return regex_flags(flags) + pattern
 
 
-def fn_iri(text: Column) -> Column:
-    """IRI(str): a term struct of kind iri."""
-    return F.struct(text.alias("value"), F.lit(IRI).alias("kind"),
-                    F.lit("").alias("datatype"), F.lit("").alias("lang"))
+def fn_regex(text: Column, pattern: str, flags: str = "") -> Column:
+    """REGEX(text, pattern, flags): unanchored match with SPARQL flags."""
+    return text.rlike(java_pattern(pattern, flags))
 
 
 def fn_strlang(lexical: Column, tag: str) -> Column:
@@ -100,6 +95,17 @@ def encode_for_uri(text: Column) -> Column:
     return F.replace(coded, F.lit("%7E"), F.lit("~"))
 
 
+def fn_strbefore(text: Column, mark: str) -> Column:
+    """STRBEFORE(): the text before the first ``mark``, '' where there is none."""
+    at = F.instr(text, mark)
+    return F.when(at > 0, F.substring(text, F.lit(1), at - 1)).otherwise("")
+
+
+def fn_replace(text: Column, pattern: str, new: str, flags: str = "") -> Column:
+    """REPLACE(): every match of ``pattern`` replaced; ``$1`` and so on stand for its groups."""
+    return F.regexp_replace(text, java_pattern(pattern, flags), new)
+
+
 def iri_namespace(iri: Column) -> Column:
     """The text up to and including the last '#' or '/'."""
     return F.regexp_extract(iri, r"^(.*[#/])", 1)

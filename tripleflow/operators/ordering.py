@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripleflow.session import ensure_checkpoint_dir
-from tripleflow.terms import BNODE, IRI, LITERAL
 
 
 def with_position(df: DataFrame, order: list[Column], name: str = "pos",
@@ -62,21 +61,3 @@ def top_k_per_group(df: DataFrame, group: list[str], order: list[Column], k: int
     ranked = pre.withColumn(name, F.row_number().over(
         Window.partitionBy(*group).orderBy(*order))).filter(F.col(name) <= k)
     return ranked if rank else ranked.drop(name)
-
-
-def term_order_key(term: Column, numeric: Column | None = None) -> list[Column]:
-    """Sort keys for SPARQL ORDER BY: unbound < blank < IRI < literal.
-
-    Literals with a numeric value (``numeric``, NULL when none) come before
-    other literals and sort by value; the rest sort by lexical form.
-    """
-    kind_rank = (F.when(term.isNull(), F.lit(0))
-                 .when(term["kind"] == BNODE, F.lit(1))
-                 .when(term["kind"] == IRI, F.lit(2))
-                 .when(term["kind"] == LITERAL, F.lit(3)))
-    keys = [kind_rank.asc()]
-    if numeric is not None:
-        keys += [F.when(numeric.isNotNull(), F.lit(0)).otherwise(F.lit(1)).asc(),
-                 numeric.asc_nulls_last()]
-    keys.append(term["value"].asc_nulls_first())
-    return keys

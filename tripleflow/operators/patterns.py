@@ -266,8 +266,3 @@ def project(b: DataFrame, *names: str, **renames: str) -> DataFrame:
     """SELECT: keep (and optionally rename) variables; duplicates stay."""
     cols = [F.col(n) for n in names] + [F.col(src).alias(dst) for dst, src in renames.items()]
     return b.select(*cols)
-
-
-def value_of(name: str) -> Column:
-    """The lexical value of a variable's term."""
-    return F.col(name)["value"]

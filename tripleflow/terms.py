@@ -59,14 +59,6 @@ def expand(name: str) -> str:
     return name
 
 
-def shorten(iri: str) -> str:
-    """The prefixed form of an IRI in one of the built-in namespaces, else the IRI."""
-    for prefix, ns in PREFIXES.items():
-        if iri.startswith(ns):
-            return f"{prefix}:{iri[len(ns):]}"
-    return iri
-
-
 def normalize_triples(df: DataFrame) -> DataFrame:
     """Project to the triples schema: '' for absent datatype/language, tags lower-cased."""
     return df.select(
@@ -122,14 +114,6 @@ def iri_term(value: str) -> Column:
                     F.lit("").alias("datatype"), F.lit("").alias("lang"))
 
 
-def literal_term(lexical: str, datatype: str = "", lang: str = "") -> Column:
-    """A constant literal as a term struct."""
-    if lang:
-        datatype = RDF_LANGSTRING
-    return F.struct(F.lit(lexical).alias("value"), F.lit(LITERAL).alias("kind"),
-                    F.lit(datatype).alias("datatype"), F.lit(lang.lower()).alias("lang"))
-
-
 def term_to_triple_columns(s: Column, p: Column, o: Column) -> list[Column]:
     """Flatten three term structs back into the six triple columns."""
     return [s["value"].alias("s"), p["value"].alias("p"), o["value"].alias("o"),
