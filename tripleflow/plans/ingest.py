@@ -10,11 +10,12 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from tripleflow.functions.lexical import CHECKED_DATATYPES, is_well_typed
+from tripleflow.operators.blank_nodes import with_colours
 from tripleflow.operators.rewrite import look_up
 from tripleflow.session import ensure_checkpoint_dir, work_dir
 from tripleflow.plans.federation import remote_graphs
@@ -70,6 +71,32 @@ def load_turtle_docs(spark: SparkSession, root: str, on_error: str = "skip",
     return store(good, f"{out}/graph")
 
 
+def turtle_revision_changes(spark: SparkSession, root: str) -> DataFrame:
+    """What changed whenever a Turtle file was delivered again, blank nodes compared by what they say.
+
+    Each readable delivery is compared with the one before it.  A delivery with
+    the same text has no changes and is not looked at further.
+    """
+    ensure_checkpoint_dir(spark)
+    docs = read_table(spark, root, "turtle_docs")
+    parsed = turtle.parse_documents(docs).checkpoint()
+    readable = docs.join(parsed.where("error is not null").select("doc_id"), "doc_id", "left_anti")
+    order = Window.partitionBy("path").orderBy("received_at", "doc_id")
+    digest = F.sha2("body", 256)
+    pairs = readable.select("doc_id", "path", F.lag("doc_id").over(order).alias("before"),
+                            (digest != F.lag(digest).over(order)).alias("changed")).where("changed").drop("changed").checkpoint()
+    used = pairs.select("doc_id").union(pairs.select("before")).distinct()
+    graph = with_colours(parsed.join(used, "doc_id", "left_semi").select("doc_id", *TRIPLE_COLUMNS).distinct()).checkpoint()
+    later = pairs.join(graph, "doc_id")
+    earlier = pairs.join(graph.withColumnRenamed("doc_id", "before"), "before")
+    keys = ["doc_id", "s_key", "p", "o_key"]
+
+    def without(rows: DataFrame, others: DataFrame, change: str) -> DataFrame:
+        return rows.join(others.select(*keys), keys, "left_anti").select("doc_id", "path", F.lit(change).alias("change"), *TRIPLE_COLUMNS)
+
+    return without(earlier, later, "removed").union(without(later, earlier, "added"))
+
+
 def load_ntriples_dump(spark: SparkSession, root: str, on_error: str = "skip",
                        out: str | None = None) -> DataFrame:
     """Parse an N-Triples dump line by line into a deduplicated graph table."""
