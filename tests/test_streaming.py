@@ -4,6 +4,7 @@ import os
 import tempfile
 
 from tripleflow.sources import feeds
+from tripleflow.sources.stored import read_version
 from tripleflow.streaming import jobs
 from tripleflow.plans import ingest, service_log
 from tripleflow.terms import read_table
@@ -53,9 +54,10 @@ def test_query_metrics_stream_counts_each_call_once(spark, sf_medium):
     split_into_files(log, os.path.join(inbox, "again"), 1)
     stream = jobs.file_stream(spark, inbox + "/*", max_files_per_trigger=1)
     jobs.query_metrics_stream(stream, table, ckpt).awaitTermination()
-    got = sorted(tuple(r) for r in spark.read.parquet(table).collect())
+    got = sorted(tuple(r) for r in read_version(spark, table).collect())
     want = sorted(tuple(r) for r in service_log.query_metrics(spark, sf_medium).collect())
     assert got == want
+    assert 1 < len([f for f in os.listdir(table) if f.startswith("version=")]) <= 4
 
 
 def test_ntriples_stream_matches_dump_load(spark, sf_small):

@@ -197,14 +197,14 @@ def class_freq_map(graph: DataFrame, limit: int | None = None) -> DataFrame:
 
 def graph_stats(graph: DataFrame) -> DataFrame:
     """Exact counts of triples, subjects, predicates and objects, plus class frequencies."""
-    stats = graph.agg(
-        F.count(F.lit(1)).alias("triple_count"),
-        F.count_distinct("s").alias("unique_subjects"),
-        F.count_distinct("p").alias("unique_predicates"),
-        F.count_distinct("o", "o_kind", "o_datatype", "o_lang").alias("unique_objects"),
-    )
-    # Both sides hold exactly one row.
-    return stats.crossJoin(class_freq_map(graph))
+    def count(name: str, *columns: str) -> DataFrame:
+        return graph.select(*columns).distinct().agg(F.count(F.lit(1)).alias(name))
+
+    # Counts of distinct values apart from each other: together, each triple would be copied for every one.
+    # All sides hold exactly one row.
+    return (graph.agg(F.count(F.lit(1)).alias("triple_count")).crossJoin(count("unique_subjects", "s"))
+            .crossJoin(count("unique_predicates", "p")).crossJoin(count("unique_objects", "o", "o_kind", "o_datatype", "o_lang"))
+            .crossJoin(class_freq_map(graph)))
 
 
 def capped_stats(graph: DataFrame, cap: int = 1000, class_cap: int = 100) -> DataFrame:

@@ -20,39 +20,13 @@ from tripleflow.operators.rewrite import look_up
 from tripleflow.session import ensure_checkpoint_dir, work_dir
 from tripleflow.plans.federation import remote_graphs
 from tripleflow.sources import feeds, ntriples, results, tables, turtle, writers
+from tripleflow.sources.stored import insert_new, store
 from tripleflow.terms import (RDF_TYPE, RDFS_LABEL, TRIPLE_COLUMNS, XSD_DECIMAL, load_graph,
                               normalize_triples, read_table)
 
 E = "http://example.org/"
 
 
-def store(df: DataFrame, path: str, mode: str = "overwrite", partition_by=None) -> DataFrame:
-    """Write a table as Parquet and return it read back from storage."""
-    writer = df.write.mode(mode)
-    if partition_by:
-        writer = writer.partitionBy(partition_by)
-    writer.parquet(path)
-    return df.sparkSession.read.parquet(path)
-
-
-def insert_new(df: DataFrame, path: str, keys=TRIPLE_COLUMNS) -> DataFrame:
-    """Append only rows whose key is not stored yet; an existing row is never rewritten.
-
-    Reapplying the same input leaves the table unchanged.
-    """
-    spark = df.sparkSession
-    incoming = df.select(*keys).distinct()
-    try:
-        existing = spark.read.parquet(path)
-        fresh = incoming.join(existing.select(*keys), list(keys), "left_anti")
-    except Exception as err:
-        if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
-            raise
-        fresh = incoming
-    fresh.write.mode("append").parquet(path)
-    return spark.read.parquet(path)
-
-
 # -- Turtle ---------------------------------------------------------------------------
 
 def load_turtle_docs(spark: SparkSession, root: str, on_error: str = "skip",

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from tripleflow.functions.scalar import encode_for_uri
 from tripleflow.operators.rewrite import components, rename_iris
-from tripleflow.plans.ingest import scoped_remote, store
+from tripleflow.plans.ingest import scoped_remote
 from tripleflow.session import work_dir
+from tripleflow.sources.stored import store
 from tripleflow.terms import IRI, LITERAL, OWL_SAMEAS, RDFS_LABEL, load_graph, normalize_triples, read_table
 
 #: IRIs that the graph itself gives out; they are preferred as names.

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tripleflow.session import work_dir
+from tripleflow.sources.stored import read_version
 from tripleflow.streaming import jobs
 
 
@@ -42,4 +43,4 @@ def query_metrics_stream(spark: SparkSession, root: str, out: str | None = None)
     stream = _table_stream(spark, root, "tool_calls")
     q = jobs.query_metrics_stream(stream, f"{out}/metrics", f"{out}/_checkpoint")
     q.awaitTermination()
-    return spark.read.parquet(f"{out}/metrics")
+    return read_version(spark, f"{out}/metrics")

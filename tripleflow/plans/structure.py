@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from tripleflow.operators import profile
 from tripleflow.operators.rewrite import look_up
 from tripleflow.plans.graph_sql import graph_sql
-from tripleflow.plans.ingest import store, store_by_predicate
+from tripleflow.plans.ingest import store_by_predicate
 from tripleflow.session import ensure_checkpoint_dir, work_dir
+from tripleflow.sources.stored import store
 from tripleflow.terms import LITERAL, OWL, RDF_LANGSTRING, RDF_TYPE, RDFS_LABEL, XSD_STRING, load_graph
 
 #: Objects with longer texts are told apart by a digest.

@@ -15,22 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tripleflow.sources import feeds, ntriples
-
-
-def insert_new(df: DataFrame, path: str, keys) -> None:
-    """Append the rows of ``df`` whose key the table at ``path`` does not hold yet."""
-    spark = df.sparkSession
-    incoming = df.select(*keys).distinct()
-    try:
-        stored = spark.read.parquet(path).select(*keys)
-        incoming = incoming.join(stored, list(keys), "left_anti")
-    except Exception as err:
-        if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
-            raise
-    incoming.write.mode("append").parquet(path)
-
-
-TRIPLE_KEYS = ["s", "p", "o", "o_kind", "o_datatype", "o_lang"]
+from tripleflow.sources.stored import insert_new, remove_folder, write_version
 
 
 def _start(stream: DataFrame, handler, checkpoint: str, available_now: bool,
@@ -51,7 +36,7 @@ def ingest_feed_stream(snapshots: DataFrame, table: str, rejects: str, checkpoin
         parsed = feeds.parse_snapshots(batch, max_entries).persist()
         entries = parsed.filter(F.col("reason").isNull()).drop("reason")
         bad = parsed.filter(F.col("reason").isNotNull()).select("snap_id", "url", "reason")
-        insert_new(feeds.entry_triples(entries), table, TRIPLE_KEYS)
+        insert_new(feeds.entry_triples(entries), table)
         insert_new(bad, rejects, ["snap_id", "url", "reason"])
         parsed.unpersist()
 
@@ -64,7 +49,7 @@ def ingest_ntriples_stream(lines: DataFrame, table: str, rejects: str, checkpoin
     """Keep the graph at ``table`` current from a stream of N-Triples lines."""
     def handle(batch: DataFrame, batch_id: int):
         triples, bad = ntriples.parse_lines(batch)
-        insert_new(triples, table, TRIPLE_KEYS)
+        insert_new(triples, table)
         insert_new(bad, rejects, ["file", "line_no", "line", "reason"])
 
     return _start(lines, handle, checkpoint, available_now, processing_time)
@@ -76,8 +61,9 @@ def query_metrics_stream(tool_calls: DataFrame, table: str, checkpoint: str,
     """Per-session query counts and seconds, each call_id counted once, late records kept.
 
     Deduplication on call_id keeps its state for the life of the stream (no
-    watermark), and the running aggregate is rewritten to ``table`` after
-    every batch.
+    watermark).  After every batch the running aggregate is stored as a new
+    version of ``table``, which ``read_version`` reads; the version before stays
+    until the next one, so readers always find a whole table.
     """
     ok = (tool_calls.filter((F.col("tool") == "sparql_query") & F.col("ok"))
           .dropDuplicates(["call_id"]))
@@ -85,8 +71,14 @@ def query_metrics_stream(tool_calls: DataFrame, table: str, checkpoint: str,
         F.count(F.lit(1)).alias("queries"),
         F.coalesce(F.sum("seconds"), F.lit(0)).cast("decimal(18,2)").alias("total_time"))
 
+    written: list[str] = []
+
     def handle(batch: DataFrame, batch_id: int):
-        batch.write.mode("overwrite").parquet(table)
+        folder = write_version(batch, table, batch_id)
+        if folder not in written:
+            written.append(folder)
+        if len(written) > 2:
+            remove_folder(batch.sparkSession, written.pop(0))
 
     writer = (metrics.writeStream.outputMode("complete").foreachBatch(handle)
               .option("checkpointLocation", checkpoint))
