@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tripleflow.session import work_dir
 
 #: Bytes of text that one vectorised step takes at once; a longer text is taken whole.
-SLICE_BYTES = 1 << 21
+SLICE_BYTES = 1 << 19
 #: A semi-join side is broadcast up to this many bytes of ids, and shuffled beyond.
 BROADCAST_BYTES = 64 << 20
 
