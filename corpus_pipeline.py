@@ -16,14 +16,28 @@ from tripleflow.llm.secrets import mask_secrets, scan_versions
 from tripleflow.session import work_dir
 
 
+#: Texts that go to a Python worker at once.  Spark's default of 10,000 takes hundreds of megabytes
+#: in each task, as a batch exists several times on its way to the worker and back.
+BATCH_TEXTS = 1000
+
+
+def small_batches(spark: SparkSession) -> None:
+    """Let the session send at most BATCH_TEXTS rows to a Python worker at once."""
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(name)) <= BATCH_TEXTS:
+        spark.conf.set(name, str(BATCH_TEXTS))
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose language is clear; those without letters or between languages go."""
+    small_batches(spark)
     columns = docs.columns
     return identify_language(docs, learn_dictionaries(docs)).where("lang_accepted").select(*columns)
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near copies, and one row of each text of a document."""
+    small_batches(spark)
     copies = stored(near_duplicates(docs).where("not kept").select("doc_id"), "dropped-copies")
     kept = restrict(docs, copies, "doc_id", "left_anti").select(*docs.columns)
     repeated = stored(docs.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id"), "repeated-ids")
@@ -33,6 +47,7 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that hold no passage of the benchmark."""
+    small_batches(spark)
     return drop_contaminated(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet")).select(*docs.columns)
 
 
@@ -49,6 +64,7 @@ def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents' tokens in training windows of several lengths."""
+    small_batches(spark)
     return pack_documents(docs, tokenizer_file())
 
 
