@@ -200,11 +200,14 @@ def graph_stats(graph: DataFrame) -> DataFrame:
     def count(name: str, *columns: str) -> DataFrame:
         return graph.select(*columns).distinct().agg(F.count(F.lit(1)).alias(name))
 
-    # Counts of distinct values apart from each other: together, each triple would be copied for every one.
-    # All sides hold exactly one row.
-    return (graph.agg(F.count(F.lit(1)).alias("triple_count")).crossJoin(count("unique_subjects", "s"))
-            .crossJoin(count("unique_predicates", "p")).crossJoin(count("unique_objects", "o", "o_kind", "o_datatype", "o_lang"))
-            .crossJoin(class_freq_map(graph)))
+    # Each count is taken apart from the others: together, every triple would be copied for each of them.
+    counts = {"unique_subjects": ["s"], "unique_predicates": ["p"], "unique_objects": ["o", "o_kind", "o_datatype", "o_lang"]}
+    rows = graph.agg(F.count(F.lit(1)).alias("triple_count"))
+    for name, columns in counts.items():
+        rows = rows.unionByName(count(name, *columns), allowMissingColumns=True)
+    stats = rows.agg(*(F.max(name).alias(name) for name in ("triple_count", *counts)))
+    # Both sides hold exactly one row.
+    return stats.crossJoin(class_freq_map(graph))
 
 
 def capped_stats(graph: DataFrame, cap: int = 1000, class_cap: int = 100) -> DataFrame:
