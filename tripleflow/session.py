@@ -66,6 +66,8 @@ def work_dir(spark: SparkSession, name: str) -> str:
 
 #: Input that one task of a CPU-heavy Python stage should take, as stored.
 PYTHON_TASK_BYTES = 16 << 20
+#: Spark gives inputs whose size it does not know a larger one than this.
+UNKNOWN_BYTES = 1 << 60
 
 
 def python_parallelism(df: DataFrame) -> int:
@@ -73,11 +75,13 @@ def python_parallelism(df: DataFrame) -> int:
 
     Adaptive execution sizes partitions by bytes, which for small but CPU-heavy
     inputs (documents to parse, texts to match) would leave most cores idle, so
-    there are at least two per core.  Larger inputs get more, by Spark's own
-    estimate of their size, so that a task's share does not grow with the table.
+    there are at least two per core.  Larger inputs get more, by the stored size of
+    the tables that are read, so that a task's share does not grow with them.
     """
-    size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    return max(2 * df.sparkSession.sparkContext.defaultParallelism, min(size // PYTHON_TASK_BYTES, 1_000_000))
+    leaves = df._jdf.queryExecution().optimizedPlan().collectLeaves()
+    sizes = [int(str(leaves.apply(i).stats().sizeInBytes())) for i in range(leaves.size())]
+    size = sum(s for s in sizes if s < UNKNOWN_BYTES)
+    return max(2 * df.sparkSession.sparkContext.defaultParallelism, size // PYTHON_TASK_BYTES)
 
 
 def spread(df: DataFrame) -> DataFrame:
