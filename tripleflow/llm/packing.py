@@ -15,9 +15,11 @@ from pyspark.sql import functions as F
 #: Window lengths, longest first; each is twice the next.
 TIERS = (2048, 1024, 512, 256)
 #: Tokens that one task packs together; memory stays bounded and padding below 0.05 %.
-POOL_TOKENS = 1 << 23
-#: Distinct chunks of text that a worker remembers with their tokens.
-CACHE_CHUNKS = 1_200_000
+POOL_TOKENS = 1 << 22
+#: Distinct chunks of text that a worker remembers with their tokens, about 250 bytes each.
+CACHE_CHUNKS = 400_000
+#: Pieces that leave a worker at once, each of at most a window.
+_PIECES = 2000
 #: Texts encoded at once.
 _TEXTS = 256
 #: Tokens of one step group: sequences of all tiers are dealt so that groups cost the same.
@@ -164,9 +166,9 @@ def _packer(path: str, end_token: int):
                 rows.append((ids[at], start, length, tokens[at][4 * start:4 * (start + length)],
                              len(tokens[at]) // 4, first + w, offset, windows[w][0], first + group))
                 offset += length
-        for at in range(0, len(rows), 20_000):
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(c, f.type) for c, f in zip(zip(*rows[at:at + 20_000]), schema)], schema=schema)
+            if len(rows) >= _PIECES or rank == len(order) - 1:
+                yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), schema)], schema=schema)
+                rows = []
 
     def pack(batches):
         encode = encoder(path).encode
