@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from tripleflow.llm import decontaminate, secrets
+from tripleflow.llm import decontaminate, passages, secrets
 from tripleflow.llm.jobs import tokenizer_file
 from tripleflow.llm.language import identify_language, learn_dictionaries
 from tripleflow.llm.near_duplicates import near_duplicates
@@ -164,6 +164,26 @@ def test_no_shared_passage_is_lost_to_its_length_or_an_edit(spark):
         assert abs(r["start"] - start) <= 2 and abs(r["end"] - end) <= 2 and r["first_id"] == first
 
 
+def test_passages_are_found_where_many_texts_have_parts_of_them(spark):
+    docs, want = [], set()
+    for i in range(200):
+        passage = prose(20_000 + i, 60).split()
+        parts = [passage[:44], passage, passage, passage[16:]]  # the parts alone are too short, and come first and last
+        for k, own in enumerate(parts):
+            number = k * 1000 + i
+            docs.append((number, f"{prose(30_000 + number, 60)} before{number} {' '.join(own)} after{number} {prose(40_000 + number, 60)}"))
+            want |= {number} if len(own) == 60 else set()
+    out = repeated_passages(spark.createDataFrame(docs, "doc_id long, text string")).collect()
+    assert {r["doc_id"] for r in out} == want
+
+
+def test_places_of_the_smallest_values_hold_beyond_the_packed_range():
+    values = np.random.default_rng(1).integers(0, 1 << 63, (1 << 24) + 500).astype(np.uint64)
+    places = passages.smallest_places(values, 13)
+    for start in (0, 77, (1 << 24) - 6, (1 << 24) + 400):
+        assert places[start] == start + values[start:start + 13].argmin()
+
+
 def test_language_quality_and_toxicity_hold_on_unseen_rows(spark):
     rows = []
     for i in range(400):
