@@ -222,6 +222,14 @@ def test_outliers_go_and_usual_texts_stay(spark, odd):
     assert sum(verdicts.values()) == odd.count()
 
 
+def test_texts_of_a_rare_language_are_judged_too(spark):
+    rows = [(i, " ".join(w + ("&%" if i % 50 == 0 else "") for w in prose(i, 150).split()), "bb" if i < 60 else "aa", "s")
+            for i in range(400)]
+    out = judge_quality(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")).collect()
+    assert len(out) == 400
+    assert {r["doc_id"] for r in out if not r["kept"]} == {i for i in range(400) if i % 50 == 0}
+
+
 def test_isotonic_shares_never_fall():
     shares = isotonic(np.array([0, 3, 1, 0, 4]), np.array([2, 4, 4, 0, 4]))
     assert shares.tolist() == [0, 0.5, 0.5, 0.5, 1]

@@ -22,7 +22,8 @@ from tripleflow.llm.statistics import COUNTS, feature_matrix, with_counts
 COMPARED = (1, 2, 6, 7, 8, 9)
 SIZE = len(COMPARED)
 CORE_SHARE = 0.75
-#: Groups with fewer texts are pooled: sources within their language, then all together.
+#: Groups with fewer texts are pooled within their language.  Pools that are still smaller are
+#: judged by the estimates of all texts.
 LEAST_ROWS = 100
 #: Smallest standard deviation of a statistic, so that one which hardly varies cannot reject noise.
 FLOOR = 0.03
@@ -98,8 +99,10 @@ def judge_quality(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     Base rules reject texts under 50 words and texts of which more than half the
     words stand in repeated runs of three.  Of the others, ``kept`` is false where
     the squared Mahalanobis distance to the text's language and source is extreme.
-    Null languages and sources are groups of their own, a null text is empty, and
-    groups under LEAST_ROWS are judged with others; if even those are few, they are kept.
+    Null languages and sources are groups of their own, a null or empty text fails the
+    base rules, repeated rows are each judged, and an empty table gives no rows.
+    Groups under LEAST_ROWS are judged with others of their language, or else by the
+    estimates of all texts.  Distances count for less where few texts back them.
     """
     counts = with_counts(docs.select(
         F.col(id_column).alias("id"), F.coalesce(F.col(lang_column), F.lit("")).alias("lang"),
@@ -115,6 +118,8 @@ def judge_quality(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     # every table below has at most one row for each of these; few are broadcast, many are shuffled
     beside = F.broadcast if rows * _ROW_BYTES + (names_bytes or 0) <= BROADCAST_BYTES else lambda side: side
     good = table.where("not base_failed").join(beside(pools), ["lang", "source"])
+    if not pools.where("cell = '[]'").isEmpty():
+        good = good.where("cell <> '[]'").union(good.withColumn("cell", F.lit("[]")))
 
     # start: closest to the medians, in units of the median deviation
     names = [f"x{i}" for i in range(SIZE)]
@@ -124,23 +129,27 @@ def judge_quality(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     spreads = stored(medians.join(off.groupBy("cell").agg(
         *(half(F.abs(F.col(x) - F.col(f"c{x}"))).alias(f"d{x}") for x in names)), "cell"), "deviations")
     distance = sum((((F.col(x) - F.col(f"c{x}")) / (F.col(f"d{x}") + FLOOR)) ** 2 for x in names), F.lit(0.0))
-    current, volume = good.join(beside(spreads), "cell").withColumn("distance", distance), None
+    current, lowest = good.join(beside(spreads), "cell").withColumn("distance", distance), None
     while True:
         edges = stored(current.groupBy("cell").agg(
             F.percentile_approx("distance", F.lit(CORE_SHARE), F.lit(1000)).alias("edge")), "core-edges")
         core = current.join(beside(edges), "cell").where("distance <= edge")
         estimates = stored(_estimates(_moments(core)), "estimates")
-        new = estimates.agg(F.avg("volume")).first()[0]
+        volumes = estimates.select("cell", "volume")
         current = good.join(beside(estimates), "cell").withColumn("distance", _distance())
-        if new is None or volume is not None and new > volume - 0.01:
-            break
-        volume = new
+        if lowest is not None:  # go on while the determinant of any group falls
+            volumes = stored(lowest.join(volumes.withColumnRenamed("volume", "new"), "cell").select(
+                "cell", F.least("volume", "new").alias("volume"), F.expr("new <= volume - 0.01").alias("fell")), "volumes")
+            if volumes.where("fell").isEmpty():
+                break
+        lowest = volumes.select("cell", "volume")
 
     # the core's distances are scaled so that their median is that of the chi-squared law
     scale = stored(current.groupBy("cell").agg(half(F.col("distance")).alias("middle"), F.count("*").alias("n")), "scales")
     cells = pools.join(estimates, "cell").join(scale, "cell")
     judged = (table.join(beside(cells), ["lang", "source"], "left")
               .withColumn("distance", F.when(~F.col("base_failed"), _distance() * _quantile(0.0) / F.col("middle"))))
-    extreme = (F.col("distance") > _quantile(DEVIATIONS)) & (F.col("n") >= LEAST_ROWS)
+    backed = F.greatest(F.col("n") - SIZE, F.lit(0)) / F.col("n")  # as in Hotelling's law for small samples
+    extreme = F.col("distance") * backed > _quantile(DEVIATIONS)
     return judged.select(F.col("id").alias(id_column), *COUNTS, "base_failed", "distance",
                          (~F.col("base_failed") & ~F.coalesce(extreme, F.lit(False))).alias("kept"))
