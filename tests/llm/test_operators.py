@@ -137,6 +137,16 @@ def test_passages_with_edits_are_found_and_others_not(spark, odd):
     assert {r["doc_id"] for r in decontaminate.drop_contaminated(docs, items).collect()} == {3, 4, 5}
 
 
+def test_an_occurrence_is_listed_once_in_any_case():
+    item = prose(55, 60)
+    index = decontaminate.PassageIndex([(9, item)])
+    start = len(item) + 1
+    assert index.find([item.upper() + " \u0130stanbul", f"{item} {item}"]) == [
+        (0, 9, 0, len(item), 0), (1, 9, 0, len(item), 0), (1, 9, start, start + len(item), 0)]
+    for cut in range(1, 30):
+        assert len(index.find([f"{prose(56, 40)} {item[:cut]}{item[cut + 5:]} {item[:40]}"])) == 1
+
+
 def test_shared_passages_name_every_document(spark):
     passage = prose(60, 55)
     docs = [(i, f"{prose(200 + i, 150)} {passage} {prose(300 + i, 40)}") for i in range(6)] + [(9, prose(61, 400)), (10, None)]

@@ -28,8 +28,8 @@ _TEXTS = 256
 
 
 def _codes(text: str) -> np.ndarray:
-    lower = text.lower()
-    return np.frombuffer((lower if len(lower) == len(text) else text).encode("utf-32-le", "surrogatepass"), "<u4")
+    lower = text.replace("\u0130", "i").lower()  # the only character whose lower case is longer
+    return np.frombuffer(lower.encode("utf-32-le", "surrogatepass"), "<u4")
 
 
 def _grams(codes: np.ndarray) -> np.ndarray:
@@ -137,7 +137,14 @@ class PassageIndex:
                     shift = low - int(bounds[text])
                     key = (text, i, shift + start)
                     found[key] = min(found.get(key, (edits, shift + end)), (edits, shift + end))
-        return [(text, self.ids[i], start, end, edits) for (text, i, start), (edits, end) in sorted(found.items())]
+        places: list[tuple[int, int, int, int, int]] = []
+        for (text, i, start), (edits, end) in sorted(found.items()):
+            if places and places[-1][:2] == (text, i) and start < places[-1][3]:  # the same occurrence, aligned twice
+                if edits < places[-1][4]:
+                    places[-1] = text, i, start, end, edits
+            else:
+                places.append((text, i, start, end, edits))
+        return [(text, self.ids[i], *place) for text, i, *place in places]
 
 
 def find_passages(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id", text_column: str = "text",
