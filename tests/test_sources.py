@@ -116,6 +116,17 @@ def test_export_escapes_literals(spark):
     assert diff.count() == 0
 
 
+def test_round_trip_sends_no_side_to_every_executor(spark):
+    lang_string = RDF + "langString"
+    g = spark.createDataFrame([
+        ("http://x/s", EX + "p", "x", "literal", lang_string, ""),
+        ("http://x/s", EX + "p", "y", "literal", "", ""),
+    ], "s string, p string, o string, o_kind string, o_datatype string, o_lang string")
+    diff = ingest.round_trip_differences(g, writers.turtle_blocks(g))
+    assert {(r.side, r.o, r.o_datatype) for r in diff.collect()} == {("lost", "x", lang_string), ("gained", "x", "")}
+    assert "Join" not in diff._jdf.queryExecution().optimizedPlan().toString()
+
+
 FEED_RSS = """<?xml version="1.0"?><rss version="2.0"><channel><title>T</title>
 <item><title>One &amp; two</title><link>http://f/1</link></item>
 <item><title><![CDATA[Three <b>bold</b>]]></title><link>http://f/2</link></item>
