@@ -66,13 +66,18 @@ def token_budget(spark: SparkSession, root: str) -> DataFrame:
 
 def token_usage(spark: SparkSession, root: str) -> DataFrame:
     """Input, output and total tokens per session over prompts within their limit."""
-    df = token_budget_of(read_table(spark, root, "prompt_log")).filter(~F.col("over_limit"))
-    df = df.withColumn("output_tokens", F.coalesce(token_count(F.col("result")), F.lit(0)))
-    return df.groupBy("session_id").agg(
-        F.count(F.lit(1)).alias("prompts"),
-        F.sum("tokens").cast("bigint").alias("input_tokens"),
-        F.sum("output_tokens").cast("bigint").alias("output_tokens"),
-        (F.sum("tokens") + F.sum("output_tokens")).cast("bigint").alias("total_tokens"))
+    within = ~F.col("over_limit")
+    # Prompts over their limit are left out of the sums.  A filter would be moved before ``spread``
+    # and count tokens in tasks as large as the table's splits.
+    df = token_budget_of(read_table(spark, root, "prompt_log")).select(
+        "session_id", F.when(within, F.col("tokens")).alias("input"),
+        F.when(within, F.coalesce(token_count(F.when(within, F.col("result"))), F.lit(0))).alias("output"))
+    sums = df.groupBy("session_id").agg(
+        F.count("input").alias("prompts"),
+        F.sum("input").cast("bigint").alias("input_tokens"),
+        F.sum("output").cast("bigint").alias("output_tokens"),
+        (F.sum("input") + F.sum("output")).cast("bigint").alias("total_tokens"))
+    return sums.filter(F.col("prompts") > 0)
 
 
 def relationships_batch(spark: SparkSession, root: str) -> DataFrame:
