@@ -25,6 +25,7 @@ from tripleflow.operators.ordering import top_k_per_group, with_position
 from tripleflow.operators.patterns import Literal, Var
 from tripleflow.operators.profile import labels, with_labels
 from tripleflow.plans.graph_sql import graph_sql
+from tripleflow.session import distinct_rows
 from tripleflow.terms import (EX, IRI, LITERAL, RDF_TYPE, RDFS_LABEL, RDFS_SUBCLASSOF,
                               SKOS_BROADER, SKOS_CONCEPT, load_graph)
 
@@ -771,12 +772,11 @@ SELECT src AS employee, dst AS manager FROM reach
 def subclass_instances(spark: SparkSession, root: str) -> DataFrame:
     """Each typed resource with every class it belongs to through rdfs:subClassOf*."""
     g = load_graph(spark, root)
-    types = g.filter(F.col("p") == RDF_TYPE).select(F.col("s").alias("entity"),
-                                                    F.col("o").alias("class")).distinct()
+    types = distinct_rows(g.filter(F.col("p") == RDF_TYPE).select(F.col("s").alias("entity"), F.col("o").alias("class")))
     supers = paths.closure(paths.edges(g, RDFS_SUBCLASSOF))
     inherited = types.join(supers, types["class"] == supers["src"]).select(
         "entity", F.col("dst").alias("class"))
-    return types.unionByName(inherited).distinct()
+    return distinct_rows(types.unionByName(inherited))
 
 
 SUBCLASS_INSTANCES_SQL = graph_sql("""
