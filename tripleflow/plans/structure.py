@@ -11,7 +11,7 @@ from tripleflow.operators import profile
 from tripleflow.operators.rewrite import look_up
 from tripleflow.plans.graph_sql import graph_sql
 from tripleflow.plans.ingest import store_by_predicate
-from tripleflow.session import ensure_checkpoint_dir, work_dir
+from tripleflow.session import distinct_rows, ensure_checkpoint_dir, work_dir
 from tripleflow.sources.stored import store
 from tripleflow.terms import LITERAL, OWL, RDF_LANGSTRING, RDF_TYPE, RDFS_LABEL, XSD_STRING, load_graph
 
@@ -81,8 +81,8 @@ def _item(df: DataFrame, name: str, **columns: str) -> DataFrame:
     """Rows of one profile in the common columns; ``columns`` says where each comes from."""
     kinds = {"count": "long"}
     wanted = ["item", "label", "label_lang", "type", "type_label", "type_lang", "count"]
-    return df.select(F.lit(name).alias("profile"), *(
-        (F.col(columns[c]) if c in columns else F.lit(None).cast(kinds.get(c, "string"))).alias(c) for c in wanted)).distinct()
+    return distinct_rows(df.select(F.lit(name).alias("profile"), *(
+        (F.col(columns[c]) if c in columns else F.lit(None).cast(kinds.get(c, "string"))).alias(c) for c in wanted)))
 
 
 _LABELS = {"label": "label", "label_lang": "label_lang"}
