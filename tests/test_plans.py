@@ -2,7 +2,9 @@
 
 import pytest
 
-from tripleflow.plans import graph_queries, profiles
+from tripleflow import session
+from tripleflow.plans import graph_queries, profiles, typed_values
+from tripleflow.terms import load_graph
 
 
 def plan_text(df):
@@ -37,3 +39,18 @@ def test_graph_stats_only_pairs_single_rows(spark, sf_small):
     assert text.count("BroadcastNestedLoopJoin") == 1
     join_inputs = text.split("BroadcastNestedLoopJoin", 1)[1]
     assert join_inputs.count("HashAggregate(keys=[]") >= 2
+
+
+def test_large_tables_are_dealt_out_before_rows_are_compared(spark, sf_small, monkeypatch):
+    jobs = [load_graph, profiles.typed_entities, graph_queries.subclass_instances, typed_values.purchase_table]
+    before = [sorted(map(str, job(spark, sf_small).collect())) for job in jobs]
+    monkeypatch.setattr(session, "DISTINCT_TASK_BYTES", session.stored_bytes(load_graph(spark, sf_small)) // 10)
+    for job, rows in zip(jobs, before):
+        assert "REPARTITION_BY_NUM" in plan_text(job(spark, sf_small))
+        assert sorted(map(str, job(spark, sf_small).collect())) == rows
+
+
+def test_checkpoints_have_no_stored_size(spark, sf_small):
+    session.ensure_checkpoint_dir(spark)
+    graph = load_graph(spark, sf_small)
+    assert session.stored_bytes(graph) > 0 and session.stored_bytes(graph.checkpoint()) == 0
