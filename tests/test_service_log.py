@@ -82,6 +82,33 @@ def test_pattern_keys_are_in_every_match():
     assert all(search.pattern_key(p) is None for p in ("abc|def", "(abc)?", "ab.cd", "", "a*bc*"))
 
 
+def matching(patterns, text):
+    return {p for p in patterns if re.search(p, text, re.IGNORECASE)}
+
+
+def test_matcher_finds_what_each_pattern_alone_finds():
+    patterns = ["", ".*", "k", "K\u0131\u017fk", "kis", "KIS", "kiskadee", "kisk", " lo ", "a" * 60, "caf\u00e9", "[a-z]+son", r"\d{4}", "^Ka", "\u65e5\u672c",
+                "son", "a|b", "\u212a", "st.*son", "\u00b5m", "stra\u00dfe"]
+    texts = ["", "KISK", "kiskade", "A Kiskadee", "\u212a\u0130\u017fk", "a lo b", "CAF\u00c9 2024", "Nelson", "son", "Stenson", "\u65e5\u672c", "A" * 61, "\u03bcm",
+             "STRASSE stra\u1e9ee", "kakis"]
+    matches = search.matcher(tuple(patterns))
+    assert {text: matches(text) for text in texts} == {text: matching(patterns, text) for text in texts}
+    assert search.matcher(("(a)",))("xyz") == search.matcher(())("xyz") == set()
+
+
+def test_find_matches_keeps_a_subject_together(spark):
+    texts = [("a", "Oslo harbour"), ("a", "OSLO"), ("a", "Bergen"), ("b", "Bergen"), ("c", "nothing")]
+    terms = ["oslo", "Oslo", "berg", "^B", "r.*o", "(", None, "absent"]
+    patterns = search.read_patterns(spark.createDataFrame([(t,) for t in terms], "term string")).checkpoint()
+    valid = [t for t in terms if t and t != "("]
+    want = {s: set().union(*(matching(valid, text) for x, text in texts if x == s)) for s in "ab"}
+    for block in (search.BLOCK, 2):
+        rows = search.find_matches(spark.createDataFrame(texts, "s string, text string"), patterns, block).collect()
+        found = [(r.s, term) for r in rows for term in r.terms]
+        assert sorted(found) == sorted((s, t) for s in want for t in want[s])
+        assert block == 2 or len(rows) == 2
+
+
 def test_text_search_batch_matches_brute_force(spark, sf_small):
     got = {(r.term, r.s, r.label, r.error) for r in service_log.text_search_batch(spark, sf_small).collect()}
     terms = {r.arg for r in read_table(spark, sf_small, "tool_calls").collect()

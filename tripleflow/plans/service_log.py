@@ -124,14 +124,13 @@ def text_search_batch(spark: SparkSession, root: str) -> DataFrame:
     graph = load_graph(spark, root)
     terms = calls(spark, root, "full_text_search").select(F.col("arg").alias("term")).distinct()
     patterns = read_patterns(terms).checkpoint()
-    texts = search_text(graph).distinct()
-    # No side has a size bound (an empty pattern matches every text), so the join
-    # is shuffled rather than broadcast from a compressed-size estimate.
-    hits = find_matches(texts.select("text"), patterns).join(texts.hint("merge"), "text").select("term", "s").distinct()
-    found = hits.join(labels(graph).select("s", "label"), "s", "left").select("term", "s", "label", F.lit(None).cast("string").alias("error"))
+    # Terms stay together in one row until a subject's labels are known.
+    hits = find_matches(search_text(graph), patterns)
+    found = hits.join(labels(graph).select("s", "label").distinct(), "s", "left").select(
+        F.explode("terms").alias("term"), "s", "label", F.lit(None).cast("string").alias("error"))
     nothing = F.lit(None).cast("string")
     errors = patterns.where("not valid").select("term", nothing.alias("s"), nothing.alias("label"), F.lit("invalid pattern").alias("error"))
-    return found.distinct().unionByName(errors)
+    return found.unionByName(errors)
 
 
 def describe(graph: DataFrame, nodes: DataFrame) -> DataFrame:
