@@ -1,8 +1,11 @@
 """Plan shapes: pattern constants reach the Parquet scan; profiles stay on the JVM."""
 
+import re
+
 import pytest
 
 from tripleflow import session
+from tripleflow.operators.rewrite import look_up
 from tripleflow.plans import graph_queries, profiles, typed_values
 from tripleflow.terms import load_graph
 
@@ -50,6 +53,16 @@ def test_large_tables_are_dealt_out_before_rows_are_compared(spark, sf_small, mo
         assert sorted(map(str, job(spark, sf_small).collect())) == rows
 
 
+def test_lookups_for_large_tables_take_more_tasks(spark, sf_small, monkeypatch):
+    df = spark.createDataFrame([(i % 7, i) for i in range(50)], "k int, i int")
+    table = spark.createDataFrame([(k, f"name {k}") for k in range(5)], "k int, name string")
+    graph = load_graph(spark, sf_small)
+    monkeypatch.setattr(session, "DISTINCT_TASK_BYTES", session.stored_bytes(graph) // 23)
+    found = look_up(df, "k", table, broadcast_rows=0, task_rows=5, source=graph)
+    assert len(re.findall(r"hashpartitioning\(k#\d+, _part#\d+, 23\), REPARTITION_BY_NUM", plan_text(found))) == 2
+    assert sorted((r.i, r.k, r.name) for r in found.collect()) == [(i, i % 7, f"name {i % 7}" if i % 7 < 5 else None) for i in range(50)]
+
+
 def test_checkpoints_have_no_stored_size(spark, sf_small):
     session.ensure_checkpoint_dir(spark)
     graph = load_graph(spark, sf_small)

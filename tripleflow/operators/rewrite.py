@@ -5,34 +5,36 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripleflow.session import ensure_checkpoint_dir
+from tripleflow.session import dealt, ensure_checkpoint_dir
 from tripleflow.terms import IRI, TRIPLE_COLUMNS
 
 #: A lookup table of up to this many rows is sent to every task.
 BROADCAST_ROWS = 100_000
 #: Rows of one key that a single task joins; a key with more is split.
-TASK_ROWS = 2_000_000
+TASK_ROWS = 250_000
 
 
 def look_up(df: DataFrame, key: str, table: DataFrame, broadcast_rows: int = BROADCAST_ROWS,
-            task_rows: int = TASK_ROWS) -> DataFrame:
+            task_rows: int = TASK_ROWS, source: DataFrame | None = None) -> DataFrame:
     """Left-join ``table``, which has one row per ``key``, to ``df``.
 
     A small table is broadcast, after counting it.  Otherwise each key with more
     than ``task_rows`` rows in ``df`` is dealt over several tasks by a hash of the
     row, and its row of ``table`` repeated for each.  There are at most
     ``rows / task_rows`` such keys, so their list is small.  ``table`` should be
-    stored, as it is read more than once.
+    stored, as it is read more than once.  Larger tables are joined in more tasks;
+    ``source`` reads those behind ``df``, if that does not show their size.
     """
     if table.count() <= broadcast_rows:
         return df.join(F.broadcast(table), key, "left")
     hot = (df.groupBy(key).agg(F.ceil(F.count(F.lit(1)) / task_rows).cast("int").alias("_parts"))
            .where((F.col("_parts") > 1) & F.col(key).isNotNull()))
     parts = F.coalesce("_parts", F.lit(1))
-    dealt = df.join(F.broadcast(hot), key, "left").withColumn("_part", F.pmod(F.hash(*df.columns), parts)).drop("_parts")
+    rows = df.join(F.broadcast(hot), key, "left").withColumn("_part", F.pmod(F.hash(*df.columns), parts)).drop("_parts")
     repeated = (table.join(F.broadcast(hot), key, "left")
                 .withColumn("_part", F.explode(F.sequence(F.lit(0), parts - 1))).drop("_parts"))
-    return dealt.join(repeated, [key, "_part"], "left").drop("_part")
+    source = df if source is None else source
+    return dealt(rows, key, "_part", source=source).join(dealt(repeated, key, "_part", source=source), [key, "_part"], "left").drop("_part")
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -73,7 +75,7 @@ def rename_iris(graph: DataFrame, names: DataFrame, **sizes: int) -> DataFrame:
     separate rows.
     """
     def renamed(df: DataFrame, column: str, table: DataFrame) -> DataFrame:
-        found = look_up(df, column, table.select(F.col("iri").alias(column), F.col("name").alias("_name")), **sizes)
+        found = look_up(df, column, table.select(F.col("iri").alias(column), F.col("name").alias("_name")), source=graph, **sizes)
         return found.withColumn(column, F.coalesce("_name", column)).select(*TRIPLE_COLUMNS)
 
     used = names.join(graph.select(F.col("p").alias("iri")).distinct(), "iri", "left_semi")
