@@ -11,7 +11,7 @@ from tripleflow.operators import profile
 from tripleflow.operators.rewrite import look_up
 from tripleflow.plans.graph_sql import graph_sql
 from tripleflow.plans.ingest import store_by_predicate
-from tripleflow.session import distinct_rows, ensure_checkpoint_dir, work_dir
+from tripleflow.session import dealt, distinct_rows, ensure_checkpoint_dir, work_dir
 from tripleflow.sources.stored import store
 from tripleflow.terms import LITERAL, OWL, RDF_LANGSTRING, RDF_TYPE, RDFS_LABEL, XSD_STRING, load_graph
 
@@ -30,7 +30,7 @@ def linked_classes(graph: DataFrame, **sizes: int) -> DataFrame:
     ``sizes`` are passed to ``look_up``.
     """
     ensure_checkpoint_dir(graph.sparkSession)
-    classes = (graph.where((F.col("p") == RDF_TYPE) & (F.col("o_kind") != LITERAL))
+    classes = (dealt(graph.where((F.col("p") == RDF_TYPE) & (F.col("o_kind") != LITERAL)), "s")
                .groupBy(F.col("s").alias("node")).agg(F.array_sort(F.collect_set("o")).alias("classes")).checkpoint())
     datatype = (F.when(F.col("o_lang") != "", RDF_LANGSTRING).when(F.col("o_datatype") == "", XSD_STRING)
                 .otherwise(F.col("o_datatype")))
@@ -38,7 +38,7 @@ def linked_classes(graph: DataFrame, **sizes: int) -> DataFrame:
     term = F.concat_ws("\x00", "o_kind", "o_datatype", "o_lang", text)
 
     def with_classes(df: DataFrame, column: str, name: str) -> DataFrame:
-        return look_up(df, column, classes.select(F.col("node").alias(column), F.col("classes").alias(name)), **sizes)
+        return look_up(df, column, classes.select(F.col("node").alias(column), F.col("classes").alias(name)), source=graph, **sizes)
 
     nodes = with_classes(graph.where(F.col("o_kind") != LITERAL).select("s", "p", "o", term.alias("object")), "o", "ranges")
     values = graph.where(F.col("o_kind") == LITERAL).select("s", "p", term.alias("object"), F.array(datatype).alias("ranges"))
@@ -47,10 +47,13 @@ def linked_classes(graph: DataFrame, **sizes: int) -> DataFrame:
     def counted(df: DataFrame, name: str) -> DataFrame:
         return df.groupBy("classes", "p", "ranges").agg(F.count(F.lit(1)).alias(name))
 
+    def different(df: DataFrame) -> DataFrame:
+        return dealt(df, *df.columns, source=graph).distinct()
+
     parts = [counted(rows, "triples"),
-             counted(rows.select("s", "p", "classes", F.explode_outer("ranges").alias("range")).distinct()
+             counted(different(rows.select("s", "p", "classes", F.explode_outer("ranges").alias("range")))
                      .withColumn("ranges", F.array("range")), "subjects"),
-             counted(rows.select("object", "p", "ranges", F.explode_outer("classes").alias("class")).distinct()
+             counted(different(rows.select("object", "p", "ranges", F.explode_outer("classes").alias("class")))
                      .withColumn("classes", F.array("class")), "objects")]
     union = parts[0].unionByName(parts[1], True).unionByName(parts[2], True)
     return (union.withColumn("class", F.explode_outer("classes")).withColumn("range", F.explode_outer("ranges"))
