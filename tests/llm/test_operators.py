@@ -15,7 +15,7 @@ from tripleflow.llm.jobs import tokenizer_file
 from tripleflow.llm.language import identify_language, learn_dictionaries
 from tripleflow.llm.near_duplicates import near_duplicates
 from tripleflow.llm.outliers import judge_quality
-from tripleflow.llm.packing import TIERS, pack_documents
+from tripleflow.llm.packing import TIERS, TextEncoder, pack_documents
 from tripleflow.llm.passages import repeated_passages
 from tripleflow.llm.quality import isotonic, score_quality
 from tripleflow.llm.sharding import communication_matrix, shuffle_into_shards
@@ -96,6 +96,27 @@ def test_packing_loses_no_token(odd):
         assert sum(p["length"] for p in own) <= own[0]["window"] in TIERS
 
 
+def test_words_with_accents_are_encoded_by_the_model_alone(monkeypatch):
+    from tokenizers import Tokenizer
+
+    text = "Élan DÉJÀ! straße, ÀÖØÞ ßàáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿ?! naïve... ñandú"
+    encoder = TextEncoder(tokenizer_file())
+    monkeypatch.setattr(encoder, "_direct", None)
+    [own] = encoder.encode([text])
+    want = Tokenizer.from_file(tokenizer_file()).encode(text, add_special_tokens=False).ids
+    assert np.frombuffer(own, "<u4").tolist() == want
+
+
+def test_an_encoder_forgets_only_when_it_holds_too_much():
+    encoder = TextEncoder(tokenizer_file())
+    before = encoder.encode(["one two three."])
+    encoder.forget(3)
+    assert len(encoder.chunks) == 3
+    encoder.forget(2)
+    assert not encoder.chunks and not encoder.parts
+    assert encoder.encode(["one two three."]) == before
+
+
 def test_secrets_are_found_once_per_rule_version_and_masked(spark, odd, tmp_path):
     # made-up credentials
     texts = ["é token: 'abcdefghijkl' x", "AKIA" + "B" * 14, "0123456789abcdef0", "secret=short", "é token: 'abcdefghijkl' x"]

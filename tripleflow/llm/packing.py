@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import re
+import struct
 from collections.abc import Iterator
 
 import numpy as np
@@ -18,6 +19,8 @@ TIERS = (2048, 1024, 512, 256)
 POOL_TOKENS = 1 << 22
 #: Distinct chunks of text that a worker remembers with their tokens, about 250 bytes each.
 CACHE_CHUNKS = 400_000
+#: As many of them stay in a worker between tasks, beside what other steps need there.
+KEPT_CHUNKS = 100_000
 #: Pieces that leave a worker at once, each of at most a window.
 _PIECES = 2000
 #: Texts encoded at once.
@@ -25,13 +28,19 @@ _TEXTS = 256
 #: Tokens of one step group: sequences of all tiers are dealt so that groups cost the same.
 STEP_TOKENS = 64 * 2048
 
-#: A word of precomposed Latin letters with marks behind it; its parts tokenise alone.
-_PLAIN = re.compile("([A-Za-zÀ-ÖØ-Þß-öø-ÿ]*)([.,!?;:#$%&*|]*)")
+#: A word of precomposed Latin letters and the marks behind it tokenise alone.
+_WORD = re.compile("[A-Za-zÀ-ÖØ-öø-ÿ]*")
+_MARKS = ".,!?;:#$%&*|"
 #: Characters at which str.split() cuts, but the tokenizer does not.
 _CONTROL = re.compile("[\x1c-\x1f]")
 _encoders: dict[str, "TextEncoder"] = {}
 
 
+def _id_bytes(ids: list[int]) -> bytes:
+    """Token ids as little-endian unsigned 32-bit integers."""
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
 class TextEncoder:
     """Token ids of whole texts, each distinct chunk between white space encoded once.
 
@@ -45,36 +54,42 @@ class TextEncoder:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
         self.model = self.tokenizer.model
+        # The model knows letters beyond ASCII by their bytes, each spelled as a character.
+        self.letters = {ord(c): self.tokenizer.pre_tokenizer.pre_tokenize_str(c)[0][0] for c in "ßàáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿ"}
         self.chunks: dict[str, bytes] = {}
         self.parts: dict[str, bytes] = {}
 
     def _direct(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+        return _id_bytes(self.tokenizer.encode(text, add_special_tokens=False).ids)
 
     def _part(self, part: str) -> bytes:
         """One lower-case word or run of marks: the model alone decides."""
-        if part.isascii():
-            return np.array([token.id for token in self.model.tokenize(part)], "<u4").tobytes()
-        return self._direct(part)
+        known = self.parts.get(part)
+        if known is None:
+            spelled = part if part.isascii() else part.translate(self.letters)
+            known = self.parts[part] = _id_bytes([token.id for token in self.model.tokenize(spelled)])
+        return known
 
     def _learn(self, chunks: set[str]) -> None:
-        split = {c: m.groups() for c in chunks if (m := _PLAIN.fullmatch(c))}
-        split = {c: (word.lower(), mark) for c, (word, mark) in split.items()}
-        for part in {p for pair in split.values() for p in pair if p and p not in self.parts}:
-            self.parts[part] = self._part(part)
         for chunk in chunks:
-            if pair := split.get(chunk):
-                self.chunks[chunk] = b"".join(self.parts[p] for p in pair if p)
-            else:
+            word = chunk.rstrip(_MARKS)
+            if not (word.isalpha() and word.isascii() or _WORD.fullmatch(word)):
                 self.chunks[chunk] = self._direct(chunk)
+                continue
+            ids = self._part(word.lower()) if word else b""
+            self.chunks[chunk] = ids + self._part(chunk[len(word):]) if len(word) < len(chunk) else ids
+
+    def forget(self, most: int) -> None:
+        """Start over if more than ``most`` chunks are remembered."""
+        if len(self.chunks) > most:
+            self.chunks, self.parts = {}, {}
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Each text's ids as little-endian unsigned 32-bit integers."""
         split = [None if _CONTROL.search(text) else text.split() for text in texts]
-        if len(self.chunks) > CACHE_CHUNKS:
-            self.chunks, self.parts = {}, {}
+        self.forget(CACHE_CHUNKS)
         known = self.chunks
-        self._learn({c for c in set().union(*filter(None, split)) if c not in known})
+        self._learn(set().union(*filter(None, split)).difference(known))
         return [self._direct(text) if chunks is None else b"".join(map(known.__getitem__, chunks))
                 for text, chunks in zip(texts, split)]
 
@@ -171,13 +186,13 @@ def _packer(path: str, end_token: int):
                 rows = []
 
     def pack(batches):
-        encode = encoder(path).encode
+        own_encoder = encoder(path)
         first = TaskContext.get().partitionId() << 40
         ids, tokens, held = [], [], 0
         for batch in batches:
             for at in range(0, len(batch), _TEXTS):
                 some = batch.slice(at, _TEXTS)
-                own = [t + end for t in encode([t or "" for t in some.column(1).to_pylist()])]
+                own = [t + end for t in own_encoder.encode([t or "" for t in some.column(1).to_pylist()])]
                 ids += some.column(0).to_pylist()
                 tokens += own
                 held += sum(map(len, own)) // 4
@@ -185,6 +200,7 @@ def _packer(path: str, end_token: int):
                     yield from flush(ids, tokens, first)
                     first += held
                     ids, tokens, held = [], [], 0
+        own_encoder.forget(KEPT_CHUNKS)
         if ids:
             yield from flush(ids, tokens, first)
 
