@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.test_resources import instant
+from tripleflow import session
 from tripleflow.functions import scalar
 from tripleflow.functions.tokens import count_tokens_local
 from tripleflow.operators import paths
@@ -33,6 +34,23 @@ def test_merging_again_changes_nothing(spark, root, tmp_path):
     assert rows(ingest.merge_into_graph_table(spark, root, str(tmp_path))) == want
 
 
+def test_rows_of_large_tables_are_dealt_from_small_splits(spark, tmp_path, monkeypatch):
+    name = "spark.sql.files.maxPartitionBytes"
+    spark.range(20_000).selectExpr("id % 9000 AS id").coalesce(1).write.parquet(str(tmp_path / "numbers"))
+    table = spark.read.parquet(str(tmp_path / "numbers"))
+    monkeypatch.setattr(session, "DISTINCT_TASK_BYTES", 1 << 10)
+    before = spark.conf.get(name)
+    try:
+        spark.conf.set(name, "128MB")
+        assert session.distinct_rows(table).count() == 9000
+        assert int(spark.conf.get(name)) == session.SPLIT_BYTES
+        spark.conf.set(name, "1MB")
+        session.distinct_rows(table)
+        assert spark.conf.get(name) == "1MB"
+    finally:
+        spark.conf.set(name, before)
+
+
 def test_each_partition_holds_its_predicate(spark, root, tmp_path):
     graph = rows(load_graph(spark, root))
     subjects = defaultdict(set)
