@@ -13,6 +13,7 @@ from tripleflow import session
 from tripleflow.functions import scalar
 from tripleflow.functions.tokens import count_tokens_local
 from tripleflow.operators import paths
+from tripleflow.operators.ordering import with_position
 from tripleflow.plans import federation, graph_queries, ingest, service_log
 from tripleflow.sources import ntriples, turtle
 from tripleflow.terms import (EX, OWL_SAMEAS, RDF_TYPE, XSD_BOOLEAN, XSD_DATE, XSD_DATETIME, XSD_DECIMAL, XSD_DOUBLE,
@@ -51,6 +52,16 @@ def test_rows_of_large_tables_are_dealt_from_small_splits(spark, tmp_path, monke
         spark.conf.set(name, before)
 
 
+def test_positions_in_large_tables_are_given_in_tasks_of_bounded_size(spark, tmp_path, monkeypatch):
+    spark.range(20_000).selectExpr("nullif(id * 7919 % 20000, 5) AS n").coalesce(1).write.parquet(str(tmp_path / "numbers"))
+    table = spark.read.parquet(str(tmp_path / "numbers"))
+    monkeypatch.setattr(session, "DISTINCT_TASK_BYTES", 1 << 12)
+    placed = with_position(table, [F.col("n").desc()]).withColumn("task", F.spark_partition_id()).collect()
+    assert [r["n"] for r in sorted(placed, key=lambda r: r["pos"])] == [n for n in range(19_999, -1, -1) if n != 5] + [None]
+    assert sorted(r["pos"] for r in placed) == list(range(1, 20_001))
+    assert max(Counter(r["task"] for r in placed).values()) < 5000
+
+
 def test_each_partition_holds_its_predicate(spark, root, tmp_path):
     graph = rows(load_graph(spark, root))
     subjects = defaultdict(set)

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripleflow.session import ensure_checkpoint_dir
+from tripleflow.session import ensure_checkpoint_dir, in_order
 
 
 def with_position(df: DataFrame, order: list[Column], name: str = "pos",
@@ -27,7 +27,7 @@ def with_position(df: DataFrame, order: list[Column], name: str = "pos",
     part = "_part"
     # monotonically_increasing_id is (partition index << 33) + row index within
     # the partition, taken in the sorted order of that partition.
-    sorted_df = (df.orderBy(*order)
+    sorted_df = (in_order(df, order)
                  .withColumn("_id", F.monotonically_increasing_id())
                  .withColumn(part, F.shiftright(F.col("_id"), 33))
                  .withColumn("_rn", F.col("_id") - F.shiftleft(F.col(part), 33) + 1)
