@@ -208,6 +208,17 @@ def test_passages_are_found_where_many_texts_have_parts_of_them(spark):
     assert {r["doc_id"] for r in out} == want
 
 
+def test_short_equal_runs_are_not_searched_for_passages(monkeypatch):
+    searched = []
+    monkeypatch.setattr(passages, "_passages", lambda runs, search=passages._passages: searched.append(runs) or search(runs))
+    line, passage = list(range(12)), list(range(100, 160))
+    a = np.array(sum((line + [1000 + k] * 20 for k in range(9)), []) + passage, "<u4")
+    b = np.array(passage + sum((line + [2000 + k] * 20 for k in range(9)), []), "<u4")
+    anchors = [(32 * i, 60 + 32 * j) for i in range(9) for j in range(9)] + [(288 + k, k) for k in (7, 30)]
+    assert passages.similar_parts(a, b, anchors) == [(288, 348, 0, 60)]
+    assert searched == [[(288, 0, 60)]]
+
+
 def test_places_of_the_smallest_values_hold_beyond_the_packed_range():
     values = np.random.default_rng(1).integers(0, 1 << 63, (1 << 24) + 500).astype(np.uint64)
     places = passages.smallest_places(values, 13)

@@ -121,77 +121,98 @@ def _write_words(batches):
         yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(words, pa.binary())], ["id", "words"])
 
 
-def _equal(a: np.ndarray, b: np.ndarray) -> int:
-    """How many words from the start on are equal."""
-    at, step, most = 0, 64, min(len(a), len(b))
-    while at < most:
-        end = min(at + step, most)
-        differ = a[at:end] != b[at:end]
-        if differ.any():
-            return at + int(differ.argmax())
-        at, step = end, 2 * step
-    return most
-
-
-def _equal_runs(a: np.ndarray, b: np.ndarray) -> list[tuple[int, int, int]]:
-    """(place in a, place in b, words) of equal runs from the start of both on, each within GAP of the last."""
-    i = j = 0
+def _equal(a: bytes, b: bytes, i: int, j: int) -> int:
+    """How many words from place i in a and place j in b on are equal; a word has four bytes."""
+    i, j = 4 * i, 4 * j
+    at, step, most = 0, 64, min(len(a) - i, len(b) - j)
+    while at < most and a[i + at:i + at + step] == b[j + at:j + at + step]:
+        at, step = at + step, 2 * step
+    while at < most and step > 4:
+        step //= 2
+        if a[i + at:i + at + step] == b[j + at:j + at + step]:
+            at += step
+    return min(at, most) // 4
+
+
+def _equal_runs(a: bytes, b: bytes, i: int, j: int) -> list[tuple[int, int, int]]:
+    """(place in a, place in b, words) of equal runs from the places i and j on, each within GAP of the last."""
+    size, reach = 4 * SHINGLE, 4 * (GAP + SHINGLE)
     out = []
     while True:
-        if count := _equal(a[i:], b[j:]):
+        if count := _equal(a, b, i, j):
             out.append((i, j, count))
         i, j = i + count, j + count
-        reach = GAP + SHINGLE
-        near, other = a[i:i + reach].tobytes(), b[j:j + reach].tobytes()
-        size = 4 * SHINGLE
-        places: dict[bytes, int] = {}
-        for y in range(0, len(other) - size + 1, 4):
-            places.setdefault(other[y:y + size], y // 4)
-        steps = [(max(x // 4, y), x // 4, y) for x in range(0, len(near) - size + 1, 4)
+        near, other = a[4 * i:4 * i + reach], b[4 * j:4 * j + reach]
+        if len(near) < size or len(other) < size:
+            return out
+        places = {other[y:y + size]: y for y in range(len(other) - size & -4, -1, -4)}
+        steps = [(max(x, y), x, y) for x in range(0, len(near) - size + 1, 4)
                  if (y := places.get(near[x:x + size])) is not None]
         if not steps:
             return out
         _, x, y = min(steps)
-        i, j = i + x, j + y
+        i, j = i + x // 4, j + y // 4
 
 
 def similar_parts(a: np.ndarray, b: np.ndarray, anchors: list[tuple[int, int]]) -> list[tuple[int, int, int, int]]:
     """(start, end) in a and in b of the passages around the anchors, places where both have equal words."""
     found: list[tuple[int, int, int, int]] = []
     seen: dict[int, list[tuple[int, int]]] = {}
+    here, there = a.astype("<u4").tobytes(), b.astype("<u4").tobytes()
+    back, back_there = a[::-1].astype("<u4").tobytes(), b[::-1].astype("<u4").tobytes()
     for x, y in sorted(anchors):
-        if any(start <= x < end for start, end in seen.get(x - y, ())) or not np.array_equal(a[x:x + SHINGLE], b[y:y + SHINGLE]):
-            continue
-        runs = [(x - i - n, y - j - n, n) for i, j, n in reversed(_equal_runs(a[:x][::-1], b[:y][::-1]))]
-        after = [(x + i, y + j, n) for i, j, n in _equal_runs(a[x:], b[y:])]
-        if runs and runs[-1][0] + runs[-1][2] == x and runs[-1][1] + runs[-1][2] == y:
-            i, j, n = runs.pop()
-            after[0] = (i, j, n + after[0][2])
-        runs += after
-        for i, j, n in runs:
-            seen.setdefault(i - j, []).append((i, i + n))
-        # the longest stretches of runs with 9 * shared >= 4 * (shingles of a + shingles of b)
-        i, j, n = np.array(runs, np.int64).T
-        shared = np.concatenate([[0], np.cumsum(np.maximum(n - SHINGLE + 1, 0))])
-        opens = 9 * shared[:-1] - 4 * (i + j)
-        closes = 9 * shared[1:] - 4 * (i + j + 2 * n - 2 * (SHINGLE - 1))
-        best = np.maximum.accumulate(closes[::-1])[::-1]
-        last = np.searchsorted(-best, -opens, side="right") - 1
-        done = -1
-        for p, q in enumerate(last.tolist()):
-            if q > done and q >= p and shared[q + 1] - shared[p] >= LEAST_SHARED:
-                found.append((int(i[p]), int(i[q] + n[q]), int(j[p]), int(j[q] + n[q])))
-                done = q
+        for start, end in seen.get(x - y, ()):
+            if start <= x < end:
+                break
+        else:
+            if here[4 * x:4 * (x + SHINGLE)] != there[4 * y:4 * (y + SHINGLE)]:
+                continue
+            runs = [(len(a) - i - n, len(b) - j - n, n)
+                    for i, j, n in reversed(_equal_runs(back, back_there, len(a) - x, len(b) - y))]
+            after = _equal_runs(here, there, x, y)
+            if runs and runs[-1][0] + runs[-1][2] == x and runs[-1][1] + runs[-1][2] == y:
+                i, j, n = runs.pop()
+                after[0] = (i, j, n + after[0][2])
+            runs += after
+            for i, j, n in runs:
+                seen.setdefault(i - j, []).append((i, i + n))
+            if sum(max(n - SHINGLE + 1, 0) for _, _, n in runs) >= LEAST_SHARED:
+                found += _passages(runs)
+    return found
+
+
+def _passages(runs: list[tuple[int, int, int]]) -> list[tuple[int, int, int, int]]:
+    """The longest stretches of runs with 9 * shared >= 4 * (shingles of a + shingles of b)."""
+    if len(runs) == 1:
+        (i, j, n), = runs
+        return [(i, i + n, j, j + n)]
+    i, j, n = np.array(runs, np.int64).T
+    shared = np.concatenate([[0], np.cumsum(np.maximum(n - SHINGLE + 1, 0))])
+    opens = 9 * shared[:-1] - 4 * (i + j)
+    closes = 9 * shared[1:] - 4 * (i + j + 2 * n - 2 * (SHINGLE - 1))
+    best = np.maximum.accumulate(closes[::-1])[::-1]
+    last = np.searchsorted(-best, -opens, side="right") - 1
+    found, done = [], -1
+    for p, q in enumerate(last.tolist()):
+        if q > done and q >= p and shared[q + 1] - shared[p] >= LEAST_SHARED:
+            found.append((int(i[p]), int(i[q] + n[q]), int(j[p]), int(j[q] + n[q])))
+            done = q
     return found
 
 
 def _compare(batches):
     for batch in batches:
         rows = []
-        for row in batch.to_pylist():
-            a, b = np.frombuffer(row["words"], "<u4"), np.frombuffer(row["other_words"], "<u4")
-            for start, end, other_start, other_end in similar_parts(a, b, [(p["start"], p["place"]) for p in row["anchors"]]):
-                rows += [(row["id"], start, end, row["id"]), (row["other"], other_start, other_end, row["id"])]
+        anchors = batch.column("anchors")
+        ends = anchors.value_lengths().to_numpy().cumsum().tolist()
+        starts, places = (column.to_pylist() for column in anchors.flatten().flatten())
+        at = 0
+        for own, other, words, other_words, end in zip(
+                *(batch.column(name).to_pylist() for name in ("id", "other", "words", "other_words")), ends):
+            a, b = np.frombuffer(words, "<u4"), np.frombuffer(other_words, "<u4")
+            for start, stop, other_start, other_stop in similar_parts(a, b, list(zip(starts[at:end], places[at:end]))):
+                rows += [(own, start, stop, own), (other, other_start, other_stop, own)]
+            at = end
         columns = zip(*rows) if rows else [[]] * 4
         yield pa.RecordBatch.from_arrays(
             [pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int32(), pa.int32(), pa.int64()))],
