@@ -13,7 +13,7 @@ import corpus_pipeline
 from tripleflow.llm import decontaminate, passages, secrets
 from tripleflow.llm.jobs import tokenizer_file
 from tripleflow.llm.language import identify_language, learn_dictionaries
-from tripleflow.llm.near_duplicates import near_duplicates
+from tripleflow.llm.near_duplicates import _confirmed, near_duplicates
 from tripleflow.llm.outliers import judge_quality
 from tripleflow.llm.packing import TIERS, TextEncoder, pack_documents
 from tripleflow.llm.passages import repeated_passages
@@ -72,6 +72,24 @@ def test_near_duplicates_are_the_brute_force_components(spark, odd, size):
     assert {r["doc_id"]: r["component_id"] for r in out} == want
 
 
+def test_texts_that_are_only_somewhat_alike_are_not_compared_in_full(spark, monkeypatch):
+    rng, rows, compared = random.Random(4), [], []
+    for i in range(80):  # about 0.7 similar to each other
+        words = [f"w{k}" for k in range(120)]
+        for at in rng.sample(range(120), 5):
+            words[at] = "other"
+        rows.append((i, " ".join(words)))
+
+    def counted(pairs, sets, percent):
+        compared.append(pairs.count())
+        return _confirmed(pairs, sets, percent)
+
+    monkeypatch.setattr("tripleflow.llm.near_duplicates._confirmed", counted)
+    out = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), shingle_words=2).collect()
+    assert {r["doc_id"]: r["component_id"] for r in out} == components(dict(rows), 2, 80)
+    assert sum(compared[1:]) < 3 * len(rows)
+
+
 def test_a_document_delivered_twice_is_kept_once(spark):
     rows = [(1, prose(1, 90)), (1, prose(1, 90)), (2, prose(2, 90)), (3, prose(1, 90)), (4, None), (4, None), (None, "x"), (None, "x")]
     docs = spark.createDataFrame(rows, "doc_id long, text string")

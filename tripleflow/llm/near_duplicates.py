@@ -34,6 +34,8 @@ _SKETCH_BITS = 4
 _SKETCH_LONGS = 2 * BANDS * PERMUTATIONS_PER_BAND * _SKETCH_BITS // 64
 #: Standard deviations that a sketch may differ by more than two sets of the least similarity do.
 SKETCH_MARGIN = 5
+#: Cells over which a set's hashes are counted; whether each count is odd makes up its parity bits.
+_PARITY_CELLS = 1 << 10
 
 
 def _sets(column: pa.Array, size: int) -> Iterator[np.ndarray]:
@@ -45,6 +47,15 @@ def _sets(column: pa.Array, size: int) -> Iterator[np.ndarray]:
             yield np.unique(shingle_hashes(words[a:b], size))
 
 
+def parity(own: np.ndarray) -> np.ndarray:
+    """One bit for each cell of the hash range, set if it holds an odd number of the hashes.
+
+    Two sets differ in no more bits than they have hashes that the other lacks.
+    """
+    cells = (own // np.uint64((1 << 64) // _PARITY_CELLS)).astype(np.int64)
+    return np.packbits(np.bincount(cells, minlength=_PARITY_CELLS) & 1 != 0).view(np.int64)
+
+
 def _signer(size: int):
     rng = np.random.default_rng(7)
     count = BANDS * PERMUTATIONS_PER_BAND
@@ -69,17 +80,19 @@ def _signer(size: int):
 
     def sign(batches):
         for batch in batches:
-            counts, digests, keys, sketches = [], [], [], []
+            counts, digests, keys, sketches, parities = [], [], [], [], []
             for own in _sets(batch.column(1), size):
                 counts.append(len(own))
                 digests.append(hashlib.blake2b(own.tobytes(), digest_size=16).digest() if len(own) else None)
                 key, sketch = bands(own) if len(own) else (None, None)
                 keys.append(key)
                 sketches.append(sketch)
+                parities.append(parity(own) if len(own) else None)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(counts, pa.int64()), pa.array(digests, pa.binary()),
-                 pa.array(keys, pa.list_(pa.int64())), pa.array(sketches, pa.list_(pa.int64()))],
-                ["id", "n_shingles", "digest", "bands", "sketch"])
+                 pa.array(keys, pa.list_(pa.int64())), pa.array(sketches, pa.list_(pa.int64())),
+                 pa.array(parities, pa.list_(pa.int64()))],
+                ["id", "n_shingles", "digest", "bands", "sketch", "parity"])
 
     return sign
 
@@ -110,6 +123,17 @@ def _candidates(members: DataFrame, percent: int) -> DataFrame:
             .select(F.greatest("id", "centre.id").alias("u"), F.least("id", "centre.id").alias("v")).distinct())
 
 
+def _differing(a: str, b: str, longs: int) -> Column:
+    """How many bits of two arrays of ``longs`` 64-bit integers differ."""
+    return sum((F.bit_count(F.col(a)[k].bitwiseXOR(F.col(b)[k])) for k in range(longs)), F.lit(0))
+
+
+def _near_enough(member: str, centre: str, percent: int) -> Column:
+    """Whether the parity bits of two sets let them reach the similarity; no similar pair fails this."""
+    apart = _differing(f"{member}parity", f"{centre}parity", _PARITY_CELLS // 64)
+    return apart * (100 + percent) <= (F.col(f"{member}n") + F.col(f"{centre}n")) * (100 - percent)
+
+
 def _alike(a: str, b: str, percent: int) -> Column:
     """Whether two sketches let their sets reach the similarity.
 
@@ -118,8 +142,7 @@ def _alike(a: str, b: str, percent: int) -> Column:
     values, apart = 2 * BANDS * PERMUTATIONS_PER_BAND, 1 - percent / 100
     mean = apart * _SKETCH_BITS / 2
     spread = apart * _SKETCH_BITS * (_SKETCH_BITS + 1) / 4 - mean ** 2
-    differing = sum((F.bit_count(F.col(a)[k].bitwiseXOR(F.col(b)[k])) for k in range(_SKETCH_LONGS)), F.lit(0))
-    return differing <= values * mean + SKETCH_MARGIN * (values * spread) ** 0.5
+    return _differing(a, b, _SKETCH_LONGS) <= values * mean + SKETCH_MARGIN * (values * spread) ** 0.5
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -151,7 +174,7 @@ def _common(sets: DataFrame) -> DataFrame:
 
 
 def _centre() -> Column:
-    return F.struct("id", "n", "component", "common", "sketch")
+    return F.struct("id", "n", "component", "common", "sketch", "parity")
 
 
 def _some_centres(live: DataFrame) -> DataFrame:
@@ -183,17 +206,18 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     other components, and last every member outside the largest component with all others.
     So no pair of components stays uncompared, while a bucket of near copies costs little more
     than one comparison per member.  After the first centre, sets are compared only if they have enough
-    shingles that occur in other sets too, and signatures that agree about as often as
-    those of similar sets do; a link fails the latter once in millions.
+    shingles that occur in other sets too, parity bits that differ in no more places than those of
+    similar sets can, and signatures that agree about as often as those of similar sets do; a link
+    fails the last of these once in millions, and never the others.
     """
     texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).cast("string").alias("text"))
     signed = stored(texts.mapInArrow(
         _signer(shingle_words),
-        "id long, n_shingles long, digest binary, bands array<long>, sketch array<long>"), "signatures")
+        "id long, n_shingles long, digest binary, bands array<long>, sketch array<long>, parity array<long>"), "signatures")
     named = signed.where("id is not null and digest is not null")
     classes = stored(named.groupBy("digest").agg(
         F.min("id").alias("id"), F.first("n_shingles").alias("n"), F.first("bands").alias("bands"),
-        F.first("sketch").alias("sketch")), "set-classes")
+        F.first("sketch").alias("sketch"), F.first("parity").alias("parity")), "set-classes")
     buckets = classes.select("id", "n", F.explode("bands").alias("bucket"))
     first = buckets.groupBy("bucket").agg(
         F.min(F.struct("id", "n")).alias("centre"), F.max("id").alias("high")).where("centre.id < high")
@@ -205,12 +229,12 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     labels = stored(connected_components(links), "components")
     live = stored(_open(members.where("id <> centre.id").drop("centre"), labels), "open-members")
     held = _common(restrict(sets, live.select("id").distinct(), "id"))
-    live = live.join(stored(held.join(classes.select("id", "sketch"), "id"), "common-counts"), "id")
+    live = live.join(stored(held.join(classes.select("id", "sketch", "parity"), "id"), "common-counts"), "id")
     for choose in (_some_centres, _outside_largest):
         apart = live.join(choose(live), "bucket").where(
             "component <> centre.component and "
             f"least(common, centre.common) * {100 + percent} >= (n + centre.n) * {percent}").where(
-            _alike("sketch", "centre.sketch", percent))
+            _near_enough("", "centre.", percent) & _alike("sketch", "centre.sketch", percent))
         links = stored(_confirmed(_candidates(apart, percent), sets, percent), "links")
         if not links.isEmpty():
             known = labels.select(F.col("node").alias("u"), F.col("component").alias("v"))
